@@ -152,15 +152,18 @@ def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: D
     """Full log row of each resolved transaction, plus household_id.
 
     The wide rows are shuffled once, by transaction, and joined to the
-    narrow winners; among rows yielding the winner the earliest delivered
-    one is kept.
+    narrow winners. Among rows yielding the winner, the smallest
+    (campaign_id, event_date, ip_address, device_id, state) with NULLs first
+    is taken, then the earliest delivered copy, remaining ties broken by
+    the other columns in order so the pick is deterministic.
     """
     winners = (
         resolve_transactions(impressions, bridge, spine)
         .where(F.col("win").isNotNull())
         .select("transaction_id",
                 F.col("win.hh").alias("_hh"), F.col("win.ip").alias("_wip"),
-                F.col("win.dev").alias("_wdev"), F.col("win.st").alias("_wst"))
+                F.col("win.dev").alias("_wdev"), F.col("win.st").alias("_wst"),
+                F.col("win.campaign_id").alias("_wcamp"), F.col("win.event_date").alias("_wdate"))
     )
     rows = impressions.where(F.col("transaction_id").isNotNull())
     cond = (
@@ -168,9 +171,12 @@ def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: D
         & rows["ip_address"].eqNullSafe(winners["_wip"])
         & rows["device_id"].eqNullSafe(winners["_wdev"])
         & F.upper(rows["visitor_state_province"]).eqNullSafe(winners["_wst"])
+        & rows["campaign_id"].eqNullSafe(winners["_wcamp"])
+        & rows["event_date"].eqNullSafe(winners["_wdate"])
     )
     joined = rows.join(winners, cond, "inner").drop(winners["transaction_id"])
-    pick = Window.partitionBy("transaction_id").orderBy("delivered_at", "event_date")
+    rest = [c for c in IMPRESSION_COLUMNS if c not in ("transaction_id", "delivered_at")]
+    pick = Window.partitionBy("transaction_id").orderBy("delivered_at", *rest)
     return (
         joined.withColumn("_rn", F.row_number().over(pick))
         .where(F.col("_rn") == 1)

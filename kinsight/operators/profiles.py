@@ -96,7 +96,16 @@ def _spine_columns(as_of: Column) -> dict[str, Column]:
     }
 
 
-SPINE_COLUMNS = list(_spine_columns(F.lit(None)).keys())
+SPINE_COLUMNS = [
+    "household_id", "hh_id", "person_id", "snapshot_date", "gender", "age", "age_bucket",
+    "ethnicity_code", "education", "marital_status", "state", "postcode", "county",
+    "occupation_code", "job_title_code", "home_ownership_code", "home_ownership", "income_range",
+    "income", "income_bucket", "net_worth_range", "net_worth", "net_worth_bucket",
+    "home_value_range", "household_size", "child_age_group", "number_of_children",
+    "presence_of_children", "interests_general", "interests_reading", "interests_sports",
+    "interests_travel", "vehicle_styles", "vehicle_fuels", "financial_health", "credit_cards",
+    "investments", "loaded_at",
+]
 
 
 def decode_spine(rep_profiles: DataFrame, as_of: dt.date | str | None = None,
