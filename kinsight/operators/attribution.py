@@ -69,13 +69,10 @@ def _tier_candidate(tier: int, any_col: str, by_state_col: str):
     )
 
 
-def resolve_transactions(impressions: DataFrame, bridge: DataFrame, spine: DataFrame) -> DataFrame:
-    """Winner of every transaction, computed on narrow columns.
+def resolution_lookups(bridge: DataFrame, spine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The IP and device candidate lookups, keyed by the log's column names.
 
-    One row per non-NULL transaction_id with columns transaction_id, win
-    (struct tier, miss, hh, campaign_id, event_date, ip, dev, st; NULL when
-    no candidate), ip_min and dev_min (smallest candidate household of each
-    tier, for diagnostics).
+    A nightly job builds them once and reuses the stored copies per batch.
     """
     states = household_states(spine)
     ip_lookup = candidate_lookup(bridge, states, ip=True).select(
@@ -84,6 +81,19 @@ def resolve_transactions(impressions: DataFrame, bridge: DataFrame, spine: DataF
     dev_lookup = candidate_lookup(bridge, states, ip=False).select(
         F.col("identity").alias("device_id"),
         F.col("best_any").alias("dev_any"), F.col("best_by_state").alias("dev_by_state"))
+    return ip_lookup, dev_lookup
+
+
+def resolve_transactions(impressions: DataFrame, bridge: DataFrame, spine: DataFrame,
+                         lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Winner of every transaction, computed on narrow columns.
+
+    One row per non-NULL transaction_id with columns transaction_id, win
+    (struct tier, miss, hh, campaign_id, event_date, ip, dev, st; NULL when
+    no candidate), ip_min and dev_min (smallest candidate household of each
+    tier, for diagnostics).
+    """
+    ip_lookup, dev_lookup = lookups or resolution_lookups(bridge, spine)
 
     probes = (
         impressions.where(F.col("transaction_id").isNotNull())
@@ -148,7 +158,8 @@ def impression_match_breakdown(impressions: DataFrame, bridge: DataFrame, spine:
     )
 
 
-def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: DataFrame) -> DataFrame:
+def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: DataFrame,
+                             lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Full log row of each resolved transaction, plus household_id.
 
     The wide rows are shuffled once, by transaction, and joined to the
@@ -158,7 +169,7 @@ def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: D
     the other columns in order so the pick is deterministic.
     """
     winners = (
-        resolve_transactions(impressions, bridge, spine)
+        resolve_transactions(impressions, bridge, spine, lookups)
         .where(F.col("win").isNotNull())
         .select("transaction_id",
                 F.col("win.hh").alias("_hh"), F.col("win.ip").alias("_wip"),
@@ -241,7 +252,8 @@ EXPOSURE_COLUMNS = ["household_id", "partner_campaign_id", "has_conversion", *IM
 
 
 def flag_conversions(resolved: DataFrame, conversions_resolved: DataFrame,
-                     max_broadcast_rows: int = CONVERSION_BROADCAST_ROWS) -> DataFrame:
+                     max_broadcast_rows: int = CONVERSION_BROADCAST_ROWS,
+                     known_rows: int | None = None) -> DataFrame:
     """Attach the conversion flag and partner id on (household, campaign).
 
     No time window: every impression of a converting household and campaign
@@ -250,7 +262,10 @@ def flag_conversions(resolved: DataFrame, conversions_resolved: DataFrame,
     """
     conv = conversions_resolved.select(
         "household_id", "campaign_id", "partner_campaign_id", F.lit(True).alias("_conv"))
-    conv, _ = bounded_broadcast(conv, max_broadcast_rows)
+    if known_rows is None:
+        conv, _ = bounded_broadcast(conv, max_broadcast_rows)
+    elif known_rows <= max_broadcast_rows:
+        conv = F.broadcast(conv)
     return (
         resolved.join(conv, ["household_id", "campaign_id"], "left")
         .withColumn("has_conversion", F.coalesce(F.col("_conv"), F.lit(False)))
@@ -259,12 +274,18 @@ def flag_conversions(resolved: DataFrame, conversions_resolved: DataFrame,
 
 
 def campaign_exposure(impressions: DataFrame, conversions: DataFrame, bridge: DataFrame,
-                      spine: DataFrame, conversions_resolved: DataFrame | None = None) -> DataFrame:
-    """The exposure table: resolved impressions flagged with conversions."""
+                      spine: DataFrame, conversions_resolved: DataFrame | None = None,
+                      lookups: tuple[DataFrame, DataFrame] | None = None,
+                      conversion_rows: int | None = None) -> DataFrame:
+    """The exposure table: resolved impressions flagged with conversions.
+
+    ``conversion_rows`` is the counted size of ``conversions_resolved`` when
+    the caller already knows it (a stored table), sparing a second count.
+    """
     if conversions_resolved is None:
         conversions_resolved = conversion_resolution(conversions, bridge)
-    return flag_conversions(resolved_impression_rows(impressions, bridge, spine),
-                            conversions_resolved)
+    return flag_conversions(resolved_impression_rows(impressions, bridge, spine, lookups),
+                            conversions_resolved, known_rows=conversion_rows)
 
 
 def legacy_coalesce_resolution(impressions: DataFrame, bridge: DataFrame) -> DataFrame:

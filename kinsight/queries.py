@@ -11,6 +11,7 @@ inside the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from kinsight.operators import quality as qc
 from kinsight.operators import reports as rep
 from kinsight.operators import segments as seg
 from kinsight.operators import taxonomy as tax
+from kinsight.plans import exposure_load as expl
+from kinsight.session import new_work_dir
 from kinsight.sources.tables import Sources
 
 # Parameters of the standard run.
@@ -402,3 +405,46 @@ def segment_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_snapshot_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return qc.device_snapshot_checks(Model(spark, data_dir).snapshot)
+
+
+# --- jobs ---------------------------------------------------------------
+
+# Completed job runs of this process, keyed by (application, data folder,
+# job): later queries on the same inputs read the tables the run wrote.
+_RUNS: dict[tuple[str, str, str], object] = {}
+
+
+def _job_run(spark: SparkSession, data_dir: str, job: str, build):
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), job)
+    if key not in _RUNS:
+        _RUNS[key] = build(new_work_dir(spark, job))
+    return _RUNS[key]
+
+
+def _nightly_tables(spark: SparkSession, data_dir: str):
+    return _job_run(spark, data_dir, "nightly-exposure", lambda work: expl.nightly_exposure_load(
+        spark, Sources(spark, data_dir), work))
+
+
+def nightly_exposure_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expl.exposure_rows(spark, _nightly_tables(spark, data_dir))
+
+
+def exposure_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expl.final_checks(spark, _nightly_tables(spark, data_dir))
+
+
+def late_impression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expl.lost_rows(spark, Sources(spark, data_dir), _nightly_tables(spark, data_dir))
+
+
+UPSERT_TARGET_UNTIL = dt.date(2026, 6, 15)
+UPSERT_DELTA_FROM = dt.date(2026, 6, 14)
+
+
+def exposure_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = expl.exposure_upsert_example(spark, Sources(spark, data_dir),
+                                          new_work_dir(spark, "exposure-upsert"),
+                                          UPSERT_TARGET_UNTIL, UPSERT_DELTA_FROM)
+    return merged.select("transaction_id", "household_id", "campaign_id", "has_conversion",
+                         "partner_campaign_id", "event_date")

@@ -83,6 +83,10 @@ AD_IMPRESSIONS = _struct(
 )
 IMPRESSION_COLUMNS = [f.name for f in AD_IMPRESSIONS.fields]
 
+EXPOSURE = T.StructType(
+    [T.StructField("household_id", S), T.StructField("partner_campaign_id", S),
+     T.StructField("has_conversion", T.BooleanType())] + list(AD_IMPRESSIONS.fields))
+
 CONVERSION_EVENTS = _struct(
     ("maid", S), ("ip", S), ("campaign_id", S), ("partner_campaign_id", S), ("converted_at", TS)
 )
