@@ -24,7 +24,11 @@ from kinsight.operators import quality as qc
 from kinsight.operators import reports as rep
 from kinsight.operators import segments as seg
 from kinsight.operators import taxonomy as tax
+from kinsight.plans import discovery
 from kinsight.plans import exposure_load as expl
+from kinsight.plans import profile_refresh as prof_job
+from kinsight.plans import quality_report as qr_job
+from kinsight.plans import segment_refresh as seg_job
 from kinsight.session import new_work_dir
 from kinsight.sources.tables import Sources
 
@@ -448,3 +452,45 @@ def exposure_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                           UPSERT_TARGET_UNTIL, UPSERT_DELTA_FROM)
     return merged.select("transaction_id", "household_id", "campaign_id", "has_conversion",
                          "partner_campaign_id", "event_date")
+
+
+def _profile_run(spark: SparkSession, data_dir: str):
+    return _job_run(spark, data_dir, "monthly-profile", lambda work: prof_job.monthly_profile_refresh(
+        spark, Sources(spark, data_dir), work, run_date(), fail_on_error=False))
+
+
+def monthly_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _profile_run(spark, data_dir)
+    return spark.read.parquet(run.path("household_spine")).select(
+        "household_id", "hh_id", "person_id", "snapshot_date", "gender", "age", "age_bucket",
+        "state", "income", "income_bucket", "presence_of_children")
+
+
+def _segment_run(spark: SparkSession, data_dir: str):
+    return _job_run(spark, data_dir, "nightly-segments", lambda work: seg_job.segment_refresh(
+        spark, Sources(spark, data_dir), work))
+
+
+def nightly_segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg_job.fact_rows(spark, _segment_run(spark, data_dir))
+
+
+def weekly_segment_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = seg_job.segment_refresh(spark, Sources(spark, data_dir),
+                                  new_work_dir(spark, "weekly-segments"), full_refresh=True)
+    return seg_job.fact_rows(spark, run)
+
+
+def audience_discovery_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _segment_run(spark, data_dir)
+    session = discovery.discovery_session(
+        seg_job.fact_rows(spark, run), seg_job.dictionary_rows(spark, run), SEARCH_TEXT, LEVEL_A,
+        new_work_dir(spark, "discovery"))
+    return session.audience
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qr_job.quality_report(
+        spark, Sources(spark, data_dir), _profile_run(spark, data_dir),
+        _nightly_tables(spark, data_dir), _segment_run(spark, data_dir),
+        new_work_dir(spark, "quality-report"), run_date(), skip_expensive=False, fail_on_error=False)
