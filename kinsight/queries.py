@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from kinsight.operators import attribution as att
 from kinsight.operators import audiences as aud
+from kinsight.operators import graph
 from kinsight.operators import identity as idn
+from kinsight.operators import models
 from kinsight.operators import profiles as prof
 from kinsight.operators import quality as qc
 from kinsight.operators import reports as rep
@@ -494,3 +496,21 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, Sources(spark, data_dir), _profile_run(spark, data_dir),
         _nightly_tables(spark, data_dir), _segment_run(spark, data_dir),
         new_work_dir(spark, "quality-report"), run_date(), skip_expensive=False, fail_on_error=False)
+
+
+# --- graph and models ---------------------------------------------------
+
+def household_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Model(spark, data_dir)
+    return graph.identity_components(m.src.id_links, m.bridge)
+
+
+def lookalike_audience_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Model(spark, data_dir)
+    seed = aud.audience_by_level(m.taxonomy_fact, m.dictionary, LEVEL_A)
+    return models.lookalike_audience(m.spine, seed)
+
+
+def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Model(spark, data_dir)
+    return models.conversion_propensity(m.exposure, m.spine)
