@@ -99,7 +99,6 @@ def resolve_transactions(impressions: DataFrame, bridge: DataFrame, spine: DataF
         impressions.where(F.col("transaction_id").isNotNull())
         .select("transaction_id", "ip_address", "device_id",
                 F.upper("visitor_state_province").alias("_st"), "campaign_id", "event_date")
-        .distinct()
         .join(ip_lookup, "ip_address", "left")
         .join(dev_lookup, "device_id", "left")
     )

@@ -7,7 +7,7 @@ operator here stays a DataFrame job so it composes with the membership facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinsight.functions.decode import typed_null
@@ -81,26 +81,30 @@ def taxonomy_categories(metadata: DataFrame) -> DataFrame:
     return metadata_nodes(metadata).select("category").distinct().orderBy("category")
 
 
-def ancestor_closure(edges: DataFrame) -> DataFrame:
-    """Every (segment_id, ancestor_id, distance) reachable through one or more edges.
+def ancestor_closure(nodes: DataFrame) -> DataFrame:
+    """Every (segment_id, ancestor_id, distance) reachable through parent-child edges.
 
-    Repeatedly extends the newest chains by one edge until none grow; the
-    loop runs at most the taxonomy depth times.
+    A parent is the node whose path is the child's path minus its last
+    level, so following edges upward visits the path's prefixes in turn.
+    The closure is therefore computed in one pass, with no iteration: each
+    node lists its proper prefixes, and the ancestors are the nodes named
+    by the prefixes below the nearest missing one (a missing level breaks
+    every chain through it). Paths held by several ids give rows for each.
     """
-    step = edges.select(F.col("child_segment").alias("segment_id"),
-                        F.col("parent_segment").alias("ancestor_id")).distinct()
-    up = step.select(F.col("segment_id").alias("ancestor_id"),
-                     F.col("ancestor_id").alias("_next"))
-    frontier = step.withColumn("distance", F.lit(1))
-    result = frontier
-    while True:
-        frontier = (
-            frontier.join(up, "ancestor_id")
-            .select("segment_id", F.col("_next").alias("ancestor_id"),
-                    (F.col("distance") + 1).alias("distance"))
-            .distinct()
-        )
-        if frontier.isEmpty():
-            break
-        result = result.unionByName(frontier)
-    return result.distinct().select("segment_id", "ancestor_id", F.col("distance").cast("int"))
+    lv = _levels()
+    prefixes = (
+        nodes.where(F.col("depth") > 1)
+        .select(F.col("segment").alias("segment_id"), F.col("depth"),
+                F.explode(F.sequence(F.lit(1), F.col("depth") - 1)).alias("k"), lv.alias("_lv"))
+        .select("segment_id", "k", (F.col("depth") - F.col("k")).alias("distance"),
+                F.array_join(F.slice("_lv", 1, F.col("k")), SEPARATOR).alias("_path"))
+    )
+    named = nodes.select(F.col("segment_name").alias("_path"), F.col("segment").alias("ancestor_id"))
+    present = named.select("_path").distinct().withColumn("_present", F.lit(True))
+    marked = prefixes.join(present, "_path", "left")
+    # Per node at most depth-1 prefix rows, so this window group stays small.
+    broken = F.max(F.when(F.col("_present").isNull(), F.col("k"))).over(Window.partitionBy("segment_id"))
+    reachable = marked.withColumn("_broken", F.coalesce(broken, F.lit(0))).where(
+        F.col("k") > F.col("_broken"))
+    return reachable.join(named, "_path").select(
+        "segment_id", "ancestor_id", F.col("distance").cast("int")).distinct()

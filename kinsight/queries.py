@@ -123,7 +123,7 @@ class Model:
 
     @property
     def closure(self) -> DataFrame:
-        return self._get("closure", lambda: tax.ancestor_closure(tax.metadata_edges(self.metadata)))
+        return self._get("closure", lambda: tax.ancestor_closure(tax.metadata_nodes(self.metadata)))
 
 
 # --- identity -----------------------------------------------------------

@@ -176,7 +176,7 @@ def test_taxonomy_levels_depth_and_edges(spark):
     assert nodes["4"].l2 == " Vans"
     edges = {(r.parent_segment, r.child_segment) for r in tax.metadata_edges(meta).collect()}
     assert edges == {("1", "2"), ("1", "7"), ("1", "4")}  # no edge across the missing 'Travel > Air'
-    closure = {(r.segment_id, r.ancestor_id, r.distance) for r in tax.ancestor_closure(tax.metadata_edges(meta)).collect()}
+    closure = {(r.segment_id, r.ancestor_id, r.distance) for r in tax.ancestor_closure(tax.metadata_nodes(meta)).collect()}
     assert closure == {("2", "1", 1), ("7", "1", 1), ("4", "1", 1)}
 
 
