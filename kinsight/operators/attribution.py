@@ -59,16 +59,6 @@ def candidate_lookup(bridge: DataFrame, states: DataFrame, ip: bool) -> DataFram
     )
 
 
-def _tier_candidate(tier: int, any_col: str, by_state_col: str):
-    best_state = F.try_element_at(F.col(by_state_col), F.col("_st"))
-    return (
-        F.when(best_state.isNotNull(),
-               F.struct(F.lit(tier).alias("tier"), F.lit(0).alias("miss"), best_state.alias("hh")))
-        .when(F.col(any_col).isNotNull(),
-              F.struct(F.lit(tier).alias("tier"), F.lit(1).alias("miss"), F.col(any_col).alias("hh")))
-    )
-
-
 def resolution_lookups(bridge: DataFrame, spine: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The IP and device candidate lookups, keyed by the log's column names.
 
@@ -102,14 +92,25 @@ def resolve_transactions(impressions: DataFrame, bridge: DataFrame, spine: DataF
         .join(ip_lookup, "ip_address", "left")
         .join(dev_lookup, "device_id", "left")
     )
-    cand = F.coalesce(
-        _tier_candidate(IP_TIER, "ip_any", "ip_by_state"),
-        _tier_candidate(DEVICE_TIER, "dev_any", "dev_by_state"),
+    # A row's candidate: the IP tier when its address has IP edges, else the
+    # device tier; within the tier the in-state household if any, else the
+    # smallest. Kept as three plain columns so each expression is built once.
+    ip_state = F.try_element_at(F.col("ip_by_state"), F.col("_st"))
+    dev_state = F.try_element_at(F.col("dev_by_state"), F.col("_st"))
+    has_ip, has_dev = F.col("ip_any").isNotNull(), F.col("dev_any").isNotNull()
+    probes = probes.select(
+        "transaction_id", "ip_address", "device_id", "_st", "campaign_id", "event_date",
+        "ip_any", "dev_any",
+        F.when(has_ip, F.lit(IP_TIER)).when(has_dev, F.lit(DEVICE_TIER)).alias("_tier"),
+        F.when(has_ip, F.when(ip_state.isNotNull(), 0).otherwise(1))
+        .when(has_dev, F.when(dev_state.isNotNull(), 0).otherwise(1)).alias("_miss"),
+        F.when(has_ip, F.coalesce(ip_state, F.col("ip_any")))
+        .otherwise(F.coalesce(dev_state, F.col("dev_any"))).alias("_hh"),
     )
     win = F.when(
-        cand.isNotNull(),
+        F.col("_tier").isNotNull(),
         F.struct(
-            cand["tier"].alias("tier"), cand["miss"].alias("miss"), cand["hh"].alias("hh"),
+            F.col("_tier").alias("tier"), F.col("_miss").alias("miss"), F.col("_hh").alias("hh"),
             F.col("campaign_id"), F.col("event_date"),
             F.col("ip_address").alias("ip"), F.col("device_id").alias("dev"), F.col("_st").alias("st"),
         ),
