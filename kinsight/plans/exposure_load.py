@@ -132,11 +132,13 @@ def load_batch(spark: SparkSession, batch: DataFrame, day: dt.date, tables: Expo
 
 
 def nightly_exposure_load(spark: SparkSession, src: Sources, work_dir: str,
-                          spine: DataFrame | None = None, run_checks: bool = True) -> ExposureTables:
+                          spine: DataFrame | None = None, run_checks: bool = True,
+                          max_batches: int | None = None) -> ExposureTables:
     """Replay every delivery batch in order from an empty (or partly loaded) target.
 
     A restarted run reads the delivery dates already recorded in ``progress``
-    and continues after them, so no batch is loaded twice.
+    and continues after them, so no batch is loaded twice. ``max_batches``
+    stops after that many new batches (a later run continues).
     """
     tables = ExposureTables(work_dir)
     if not sinks.path_exists(spark, tables.path("conversions")):
@@ -145,9 +147,8 @@ def nightly_exposure_load(spark: SparkSession, src: Sources, work_dir: str,
     impressions = src.ad_impressions
     done = {r.delivery_date for r in _progress(spark, tables).collect()}
     watermark = target_watermark(spark, tables.target) if done else None
-    for day in delivery_dates(impressions):
-        if day in done:
-            continue
+    pending = [d for d in delivery_dates(impressions) if d not in done]
+    for day in pending[:max_batches] if max_batches is not None else pending:
         watermark = load_batch(spark, delivery_batch(impressions, day), day, tables, inputs,
                                watermark, run_checks)
     return tables
