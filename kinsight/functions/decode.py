@@ -89,7 +89,7 @@ def fill_unknown(col: str | Column, default: str, blank: bool = False) -> Column
 
 
 def typed_null(type_name: str) -> Column:
-    """A NULL of a given SQL type, used to keep an output contract."""
+    """A NULL of a given SQL type, used to keep an output schema stable."""
     return F.lit(None).cast(type_name)
 
 

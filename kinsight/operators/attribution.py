@@ -158,6 +158,23 @@ def impression_match_breakdown(impressions: DataFrame, bridge: DataFrame, spine:
     )
 
 
+def campaign_state_match(impressions: DataFrame, bridge: DataFrame, spine: DataFrame) -> DataFrame:
+    """Per campaign: resolved transactions, how many by each tier, and the share
+    whose winning household is in the impression's state.
+
+    A low in-state share flags campaigns whose traffic comes from shared or
+    roaming addresses, where the state tie-break decides little.
+    """
+    res = resolve_transactions(impressions, bridge, spine).where(F.col("win").isNotNull())
+    per = res.groupBy(F.col("win.campaign_id").alias("campaign_id")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("win.tier") == IP_TIER).alias("ip_matched"),
+        F.count_if(F.col("win.tier") == DEVICE_TIER).alias("device_matched"),
+        F.count_if(F.col("win.miss") == 0).alias("in_state"),
+    )
+    return per.withColumn("in_state_share", (F.col("in_state") / F.col("transactions")).cast("double"))
+
+
 def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: DataFrame,
                              lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Full log row of each resolved transaction, plus household_id.

@@ -224,6 +224,11 @@ def impression_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.impression_resolution(m.src.ad_impressions, m.bridge, m.spine_state)
 
 
+def campaign_state_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Model(spark, data_dir)
+    return att.campaign_state_match(m.src.ad_impressions, m.bridge, m.spine_state)
+
+
 def conversion_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model(spark, data_dir).conversions_resolved
 
