@@ -114,6 +114,16 @@ def household_segments(taxonomy_part: DataFrame, ip_part: DataFrame, device_part
             .unionByName(persona_part.select(*cols)))
 
 
+def describe_segments(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The fact with each segment's display name, levels and description.
+
+    Segment ids are unique only within a source, so the join is on
+    (segment_id, segment_source); the dictionary is a counted broadcast.
+    """
+    dim = bounded_broadcast(dictionary, CATALOGUE_BROADCAST_ROWS)[0]
+    return fact.join(dim, ["segment_id", "segment_source"], "left")
+
+
 def _concat_levels():
     return F.concat_ws(", ", *[F.col(f"l{i}") for i in range(1, 6)])
 

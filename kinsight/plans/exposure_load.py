@@ -117,7 +117,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, day: dt.date, tables: Expo
     The watermark in force is recorded with the batch in ``progress``, from
     which the rows it dropped are counted later in one pass.
     """
-    kept = batch if watermark is None else batch.where(F.col(PARTITION) > F.lit(watermark))
+    kept = sinks.after_watermark(batch, watermark, PARTITION)
     summary = sinks.merge_upsert(spark, inputs.exposure(kept), tables.target, EXPOSURE_KEYS,
                                  PARTITION, tables.path(f"staging-{day.isoformat()}"))
     if run_checks:

@@ -37,7 +37,6 @@ PROTECTED = frozenset({"exposure"})
 class SegmentRun:
     work_dir: str
     failed_checks: list = field(default_factory=list)
-    appended: dict = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
@@ -59,11 +58,8 @@ def _per_type_targets(spark: SparkSession, src: Sources, run: SegmentRun, bridge
         delta = members.where(F.col("id_type") == id_type).select(
             "household_id", "segment_id", "segment_source")
         target = run.path(f"taxonomy_{id_type}")
-        if full_refresh:
-            sinks.replace_table(delta, target)
-            run.appended[id_type] = None
-        else:
-            run.appended[id_type] = sinks.merge_insert_only(spark, delta, target, MEMBERSHIP_KEYS)
+        sinks.refresh_table(spark, delta, target, MEMBERSHIP_KEYS, full=full_refresh,
+                            protected=f"taxonomy_{id_type}" in PROTECTED)
         parts.append(spark.read.parquet(target).withColumn("id_type", F.lit(id_type)))
     out = parts[0]
     for p in parts[1:]:

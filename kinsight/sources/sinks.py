@@ -156,6 +156,20 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Seque
     return {"touched": touched, "emptied": emptied, "delta_partitions": delta_parts}
 
 
+def after_watermark(df: DataFrame, watermark, col: str) -> DataFrame:
+    """Rows strictly later than the target's maximum; all rows when there is none."""
+    return df if watermark is None else df.where(F.col(col) > F.lit(watermark))
+
+
+def refresh_table(spark: SparkSession, df: DataFrame, target: str, keys: Sequence[str], full: bool,
+                  protected: bool = False) -> None:
+    """Rebuild on demand, else merge insert-only; a protected table always merges."""
+    if full and not protected:
+        replace_table(df, target)
+    else:
+        merge_insert_only(spark, df, target, keys)
+
+
 def merge_insert_only(spark: SparkSession, delta: DataFrame, target: str, keys: Sequence[str]) -> int:
     """Append rows whose key the target lacks; nothing is updated or deleted.
 

@@ -123,6 +123,11 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV lookup (a seed) with a declared schema; nothing is inferred."""
+    return spark.read.csv(path, header=True, schema=schema, enforceSchema=True)
+
+
 class Sources:
     """Lazy accessor for the source tables of one data folder.
 

@@ -222,3 +222,20 @@ def test_identity_bridge_keeps_values_exactly(spark):
     got = {(r.identity, r.id_type) for r in idn.identity_bridge(il).collect()}
     assert got == {(None, "ctv"), ("10.0.0.1 ", "ip")}
     assert idn.identity_bridge(il).count() == 2
+
+
+def test_seed_loads_with_declared_schema(spark, tmp_path):
+    from kinsight.sources.tables import PERSONA_CODES, load_seed
+    path = tmp_path / "seed.csv"
+    path.write_text("persona_code,persona_name\nA01,Made Up Persona\nB02,\n")
+    rows = load_seed(spark, str(path), PERSONA_CODES).collect()
+    assert [tuple(r) for r in rows] == [("A01", "Made Up Persona"), ("B02", None)]
+
+
+def test_describe_segments_joins_on_id_and_source(spark):
+    fact = spark.createDataFrame([("H1", "7", "ip"), ("H1", "7", "device")],
+                                 "household_id string, segment_id string, segment_source string")
+    cols = ", ".join(f"{c} string" for c in seg.DICTIONARY_COLUMNS)
+    dictionary = spark.createDataFrame([("7", "news", None, None, None, None, None, None, "ip")], cols)
+    got = {(r.segment_source, r.segment_name) for r in seg.describe_segments(fact, dictionary).collect()}
+    assert got == {("ip", "news"), ("device", None)}
