@@ -194,17 +194,19 @@ def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: D
                 F.col("win.campaign_id").alias("_wcamp"), F.col("win.event_date").alias("_wdate"))
     )
     rows = impressions.where(F.col("transaction_id").isNotNull())
-    cond = (
-        (rows["transaction_id"] == winners["transaction_id"])
-        & rows["ip_address"].eqNullSafe(winners["_wip"])
-        & rows["device_id"].eqNullSafe(winners["_wdev"])
-        & F.upper(rows["visitor_state_province"]).eqNullSafe(winners["_wst"])
-        & rows["campaign_id"].eqNullSafe(winners["_wcamp"])
-        & rows["event_date"].eqNullSafe(winners["_wdate"])
+    # Join on the transaction alone so the join and the window below share one
+    # hash partitioning; the winning-probe match is an ordering key, not a join
+    # key, so matching rows sort first within their transaction.
+    joined = rows.join(winners, "transaction_id")
+    match = (
+        F.col("ip_address").eqNullSafe(F.col("_wip"))
+        & F.col("device_id").eqNullSafe(F.col("_wdev"))
+        & F.upper(F.col("visitor_state_province")).eqNullSafe(F.col("_wst"))
+        & F.col("campaign_id").eqNullSafe(F.col("_wcamp"))
+        & F.col("event_date").eqNullSafe(F.col("_wdate"))
     )
-    joined = rows.join(winners, cond, "inner").drop(winners["transaction_id"])
     rest = [c for c in IMPRESSION_COLUMNS if c not in ("transaction_id", "delivered_at")]
-    pick = Window.partitionBy("transaction_id").orderBy("delivered_at", *rest)
+    pick = Window.partitionBy("transaction_id").orderBy(match.desc(), "delivered_at", *rest)
     return (
         joined.withColumn("_rn", F.row_number().over(pick))
         .where(F.col("_rn") == 1)

@@ -33,3 +33,18 @@ def test_no_query_plan_uses_python_udfs(spark, sf001):
                  "segment_dictionary", "household_spine", "category_overlap_matrix"):
         text = plan_text(getattr(queries, name)(spark, sf001))
         assert "EvalPython" not in text, name
+
+
+def test_full_log_rows_shuffle_once_by_transaction(spark, sf001):
+    """Without broadcasts (as at full scale) the winner join keys on the transaction alone."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        from kinsight.operators import attribution as att
+        m = queries.Model(spark, sf001)
+        df = att.resolved_impression_rows(m.src.ad_impressions, m.bridge, m.spine_state)
+        text = df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    joins = [line for line in text.splitlines() if "SortMergeJoin" in line and "transaction_id" in line]
+    assert joins and all("coalesce" not in line for line in joins)
