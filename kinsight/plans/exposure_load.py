@@ -56,7 +56,7 @@ def prepare_inputs(spark: SparkSession, src: Sources, tables: ExposureTables,
     sinks.replace_table(spine.select("household_id", "state"), tables.path("spine_state"))
     spine_state = spark.read.parquet(tables.path("spine_state"))
     bridge = idn.identity_bridge(src.id_links, households=spine_state)
-    sinks.write_clustered(bridge, tables.path("bridge"), ["identity"])
+    sinks.write_clustered(bridge, tables.path("bridge"), ["identity", "household_id"])
     bridge = spark.read.parquet(tables.path("bridge"))
     ip_lookup, dev_lookup = att.resolution_lookups(bridge, spine_state)
     sinks.replace_table(ip_lookup, tables.path("ip_lookup"))

@@ -90,7 +90,7 @@ def segment_refresh(spark: SparkSession, src: Sources, work_dir: str, full_refre
         seg.device_memberships(snapshot, bridge),
         seg.persona_memberships(rep, src.persona_codes),
     )
-    sinks.write_clustered(fact, run.path("household_segments"), ["segment_id"])
+    sinks.write_clustered(fact, run.path("household_segments"), ["segment_id", "household_id"])
     sinks.replace_table(seg.segment_dictionary(metadata, src.tv_segments, snapshot, src.persona_codes),
                         run.path("segment_dictionary"))
     report = qc.segment_checks(spark.read.parquet(run.path("household_segments")),

@@ -45,11 +45,13 @@ def write_clustered(df: DataFrame, path: str, cols: Sequence[str], partitions: i
     """Replace a table with rows range-partitioned and sorted on lookup keys.
 
     Range partitioning gives each file a disjoint key range, so Parquet
-    min/max statistics let point lookups on ``cols`` skip most files.
+    min/max statistics let point lookups on ``cols`` skip most files. Pass a
+    second, high-cardinality column after a skewed lookup key so one hot key
+    value spreads over several files instead of one task. Without
+    ``partitions`` the session's shuffle partition count applies.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-     .write.mode("overwrite").parquet(path))
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
 
 
 def publish_view(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
