@@ -1,9 +1,9 @@
 """Segment membership from the four feeds, the unified fact and the dictionary.
 
 Feeds are narrowed and filtered before any join: status and known-segment
-filters run first (the catalogue is a small, counted broadcast), repeated
-feed rows are collapsed, and only then are identities resolved through the
-bridge, which is never broadcast.
+filters run first (the catalogue is a small, counted broadcast), then
+identities are resolved through the bridge, which is never broadcast, and
+the result is made distinct on its grain in one aggregation.
 """
 
 from __future__ import annotations
@@ -46,8 +46,10 @@ def taxonomy_memberships(members: DataFrame, metadata: DataFrame, bridge: DataFr
         .where(F.col("id_type").isin(list(id_types)))
         .select("identity", "id_type", F.col("segment").cast("string").alias("segment_id"))
         .join(_known_segment_ids(metadata), "segment_id", "left_semi")
-        .distinct()
     )
+    # No distinct before the join: it would shuffle the largest feed a second
+    # time on other keys to drop a few percent of repeats that the distinct
+    # after the join removes anyway.
     edges = bridge.select("identity", "id_type", "household_id")
     return (
         feed.join(edges, ["identity", "id_type"])
@@ -59,7 +61,7 @@ def taxonomy_memberships(members: DataFrame, metadata: DataFrame, bridge: DataFr
 
 def ip_memberships(tv_segments: DataFrame, bridge: DataFrame) -> DataFrame:
     """TV viewing segments resolved through IP edges; (household_id, segment_id)."""
-    feed = tv_segments.select(F.col("ip_address").alias("identity"), "segment_id").distinct()
+    feed = tv_segments.select(F.col("ip_address").alias("identity"), "segment_id")
     edges = bridge.where(F.col("id_type") == "ip").select("identity", "household_id")
     return (
         feed.join(edges, "identity")
@@ -77,7 +79,7 @@ def device_audience_snapshot(device_audience_feed: DataFrame) -> DataFrame:
 def device_memberships(snapshot: DataFrame, bridge: DataFrame) -> DataFrame:
     """Device audiences resolved through edges of every type; the name is the segment id."""
     feed = snapshot.select(F.col("device_id").alias("identity"),
-                           F.col("audience_name").alias("segment_id")).distinct()
+                           F.col("audience_name").alias("segment_id"))
     edges = bridge.select("identity", "household_id").distinct()
     return (
         feed.join(edges, "identity")
