@@ -239,3 +239,45 @@ def test_describe_segments_joins_on_id_and_source(spark):
     dictionary = spark.createDataFrame([("7", "news", None, None, None, None, None, None, "ip")], cols)
     got = {(r.segment_source, r.segment_name) for r in seg.describe_segments(fact, dictionary).collect()}
     assert got == {("ip", "news"), ("device", None)}
+
+
+def test_worked_attribution_example(spark):
+    # Household states: H1 NY, H2 CA, H3 none.
+    il = links(spark, [
+        ("H1", "P1", "ip1", "ip"), ("H2", "P2", "ip1", "ip"), ("H3", "P3", "ip2", "ip"),
+        ("H3", "P3", "d1", "ctv"), ("H1", "P1", "d2", "idfa"), ("H2", "P2", "d2", "aaid"),
+    ])
+    pr = profiles(spark, [("P1", "NY", {}), ("P2", "CA", {}), ("P3", None, {})])
+    spine = prof.household_spine(il, pr, D, ["household_id", "state"])
+    bridge = idn.identity_bridge(il)
+    conv = spark.createDataFrame([
+        ("d1", "ip1", "C1", "L9", T0), ("d9", "ip2", "C1", "L1", T0),
+        (None, "ip1", "C2", "L5", T0), (None, "ip1", "C2", "L4", T0),
+    ], "maid string, ip string, campaign_id string, partner_campaign_id string, converted_at timestamp")
+    imp = impressions(spark, [
+        ("t1", "ip1", None, "ca", "C1"), ("t2", "ip1", None, "tx", "C1"), ("t3", "ip2", "d2", "ny", "C1"),
+        ("t4", "ip9", "d2", "ca", "C2"), ("t5", None, "ip1", "ny", "C1"), ("t6", "ip1", None, None, None),
+        ("t7", "ip2", None, "ny", "C2"),
+    ])
+    got = {r.transaction_id: (r.household_id, r.has_conversion, r.partner_campaign_id)
+           for r in att.campaign_exposure(imp, conv, bridge, spine).collect()}
+    assert got == {
+        "t1": ("H2", False, None), "t2": ("H1", False, None), "t3": ("H3", True, "L9"),
+        "t4": ("H2", True, "L4"), "t6": ("H1", False, None), "t7": ("H3", False, None),
+    }
+    pairs = {(r.household_id, r.campaign_id): (r.partner_campaign_id, r.match_priority)
+             for r in att.conversion_resolution(conv, bridge).collect()}
+    assert pairs == {("H3", "C1"): ("L9", 1), ("H1", "C2"): ("L4", 2), ("H2", "C2"): ("L4", 2)}
+
+
+def test_one_fact_row_when_two_id_types_reach_a_segment(spark):
+    taxo = spark.createDataFrame([(5, "Cat > A", None), (4, "Cat", None)], SEGMENT_TAXONOMY)
+    meta = tax.taxonomy_metadata(taxo)
+    members = spark.createDataFrame([("ip1", "ip", 5, "true"), ("tv1", "ctv", 5, "true")],
+                                    "identity string, id_type string, segment bigint, active_status string")
+    bridge = idn.identity_bridge(links(spark, [("H1", "P1", "ip1", "ip"), ("H1", "P1", "tv1", "ctv")]))
+    per_type = seg.taxonomy_memberships(members, meta, bridge)
+    assert per_type.count() == 2
+    empty = spark.createDataFrame([], "household_id string, segment_id string, segment_source string")
+    fact = seg.household_segments(per_type, empty, empty, empty)
+    assert [tuple(r) for r in fact.collect()] == [("H1", "5", "taxonomy")]
