@@ -5,14 +5,18 @@ the earliest delivered copy of every transaction it holds and drops
 transactions the sink already has, so redeliveries are dropped however late
 they come. The sink itself is the dedup state: replaying a micro-batch after
 a failure appends nothing that is already there, and the checkpoint records
-which files were consumed.
+which files were consumed. Each batch is staged first so its keys are
+counted and probed against the sink without recomputing the batch.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinsight.session import bounded_broadcast
 from kinsight.sources import sinks
 from kinsight.sources.tables import AD_IMPRESSIONS, IMPRESSION_COLUMNS
 
@@ -25,14 +29,24 @@ def first_copies(rows: DataFrame) -> DataFrame:
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
 
 
-def _dedupe_batch(sink: str):
+# A micro-batch's transaction ids are broadcast into the sink scan under this bound.
+BATCH_KEY_BROADCAST_ROWS = 5_000_000
+
+
+def _dedupe_batch(sink: str, work_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = first_copies(batch)
+        staged = os.path.join(work_dir, f"batch-{batch_id}")
+        first_copies(batch).select(*IMPRESSION_COLUMNS).write.mode("overwrite").parquet(staged)
+        fresh = spark.read.schema(AD_IMPRESSIONS).parquet(staged)
         if sinks.path_exists(spark, sink):
-            seen = spark.read.schema(AD_IMPRESSIONS).parquet(sink).select("transaction_id")
+            # Probe the sink with this batch's keys (a counted broadcast), so the
+            # growing sink is scanned on one column and never shuffled.
+            keys, _ = bounded_broadcast(fresh.select("transaction_id"), BATCH_KEY_BROADCAST_ROWS)
+            seen = (spark.read.schema(AD_IMPRESSIONS).parquet(sink).select("transaction_id")
+                    .join(keys, "transaction_id", "left_semi"))
             fresh = fresh.join(seen, "transaction_id", "left_anti")
-        fresh.select(*IMPRESSION_COLUMNS).write.mode("append").parquet(sink)
+        fresh.write.mode("append").parquet(sink)
     return process
 
 
@@ -41,7 +55,7 @@ def impression_stream_dedup(spark: SparkSession, source_dir: str, sink: str, che
     """Run the stream over every file now in ``source_dir``; return the sink's rows."""
     stream = (spark.readStream.schema(AD_IMPRESSIONS)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(_dedupe_batch(sink))
+    query = (stream.writeStream.foreachBatch(_dedupe_batch(sink, checkpoint + "-staging"))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema(AD_IMPRESSIONS).parquet(sink).select(*IMPRESSION_COLUMNS)
