@@ -14,6 +14,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Settings these jobs are designed around on a large cluster. Catalyst and AQE
+# do the rest; nothing here is set by the library itself.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # About 128 MiB of shuffle input per task after AQE coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
+    "spark.sql.files.maxPartitionBytes": "268435456",
+    # Runtime bloom filters prune the target scan in the upsert's key probe.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
