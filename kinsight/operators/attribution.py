@@ -17,7 +17,7 @@ shuffled once, by transaction, to pick the row that carries the winner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinsight.session import bounded_broadcast
@@ -206,11 +206,20 @@ def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: D
         & F.col("event_date").eqNullSafe(F.col("_wdate"))
     )
     rest = [c for c in IMPRESSION_COLUMNS if c not in ("transaction_id", "delivered_at")]
-    pick = Window.partitionBy("transaction_id").orderBy(match.desc(), "delivered_at", *rest)
-    return (
-        joined.withColumn("_rn", F.row_number().over(pick))
-        .where(F.col("_rn") == 1)
-        .select(F.col("_hh").alias("household_id"), *IMPRESSION_COLUMNS)
+    # One row per transaction by a partially aggregated minimum: rows carrying
+    # the winning probe first, then the earliest delivery, then the other
+    # columns. Map-side partial aggregation reduces any pile of copies of one
+    # transaction before its final merge, so a hot transaction split by AQE's
+    # skew handling never lands whole in one task.
+    ordered = F.struct(
+        (~match).cast("int").alias("_nomatch"), F.col("delivered_at"),
+        *[F.col(c) for c in rest], F.col("_hh"),
+    )
+    picked = joined.groupBy("transaction_id").agg(F.min(ordered).alias("_p"))
+    return picked.select(
+        F.col("_p._hh").alias("household_id"),
+        *[F.col("transaction_id") if c == "transaction_id" else F.col(f"_p.{c}").alias(c)
+          for c in IMPRESSION_COLUMNS],
     )
 
 

@@ -19,6 +19,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even when a later aggregation needs one more
+    # shuffle; the aggregations after the big joins are partial, so it is cheap.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # About 128 MiB of shuffle input per task after AQE coalescing.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
