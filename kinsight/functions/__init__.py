@@ -1,0 +1 @@
+"""Column functions: decoders and the default decoding codebook."""

@@ -1,0 +1 @@
+"""The data products, as functions of DataFrames."""

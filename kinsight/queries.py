@@ -31,6 +31,7 @@ from kinsight.plans import exposure_load as expl
 from kinsight.plans import profile_refresh as prof_job
 from kinsight.plans import quality_report as qr_job
 from kinsight.plans import segment_refresh as seg_job
+from kinsight.plans import stored_tables as stored
 from kinsight.session import new_work_dir
 from kinsight.sources.tables import Sources
 
@@ -133,7 +134,8 @@ def household_representative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).bridge
+    return stored.build_identity_bridge(spark, Sources(spark, data_dir),
+                                        new_work_dir(spark, "identity-bridge"))
 
 
 def shared_identity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +321,8 @@ def ip_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_audience_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).snapshot
+    return stored.build_device_snapshot(spark, Sources(spark, data_dir),
+                                        new_work_dir(spark, "device-snapshot"))
 
 
 def device_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +336,8 @@ def persona_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).fact
+    """The fact as the nightly segment build writes it (clustered, checked)."""
+    return seg_job.fact_rows(spark, _segment_run(spark, data_dir))
 
 
 def segment_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Source schemas and readers, and table sinks."""

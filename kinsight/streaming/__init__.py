@@ -1,0 +1 @@
+"""Structured Streaming jobs fed by newly arrived impression files."""
