@@ -255,6 +255,61 @@ def conversion_resolution(conversions: DataFrame, bridge: DataFrame) -> DataFram
     )
 
 
+def conversion_times(conversions: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Earliest conversion time per (household, campaign) at its winning priority.
+
+    Same tiers as :func:`conversion_resolution`: device candidates, and IP
+    candidates only for rows whose device matches nothing. Feed rows are
+    reduced per (identity, campaign) before the fan-out join.
+    """
+    conv = conversions.where(F.col("campaign_id").isNotNull()).select(
+        "maid", "ip", "campaign_id", "converted_at")
+    dev_edges = (bridge.where(F.col("identity").isNotNull() & (F.col("id_type") != "ip"))
+                 .select(F.col("identity").alias("maid"), "household_id").distinct())
+    ip_edges = (bridge.where(F.col("identity").isNotNull() & (F.col("id_type") == "ip"))
+                .select(F.col("identity").alias("ip"), "household_id"))
+    p1 = (conv.groupBy("maid", "campaign_id").agg(F.min("converted_at").alias("t"))
+          .join(dev_edges, "maid").select("household_id", "campaign_id", F.lit(1).alias("prio"), "t"))
+    p2 = (conv.join(dev_edges.select("maid").distinct(), "maid", "left_anti")
+          .groupBy("ip", "campaign_id").agg(F.min("converted_at").alias("t"))
+          .join(ip_edges, "ip").select("household_id", "campaign_id", F.lit(2).alias("prio"), "t"))
+    best = p1.unionByName(p2).groupBy("household_id", "campaign_id").agg(
+        F.min(F.struct("prio", "t")).alias("b"))
+    return best.select("household_id", "campaign_id", F.col("b.t").alias("converted_at"))
+
+
+LAG_BUCKETS = [(None, -1, "before first exposure"), (0, 0, "same day"), (1, 1, "1 day"),
+               (2, 7, "2-7 days"), (8, 30, "8-30 days"), (31, None, "over 30 days")]
+
+
+def conversion_lag_report(exposure: DataFrame, conversions: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Households per campaign and lag bucket from first exposure to conversion.
+
+    The lag is whole days from the household's first exposure start to its
+    earliest conversion on the campaign; a negative lag means the conversion
+    came first, which the flag without a time window still attributes.
+    """
+    first = (exposure.where(F.col("campaign_id").isNotNull())
+             .groupBy("household_id", "campaign_id")
+             .agg(F.min("event_start_time").alias("first_exposure")))
+    lag = F.floor((F.unix_micros("converted_at") - F.unix_micros("first_exposure")) / F.lit(86_400_000_000))
+    bucket = None
+    for lo, hi, label in LAG_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("lag_days") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("lag_days") <= hi)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    return (
+        first.join(conversion_times(conversions, bridge), ["household_id", "campaign_id"])
+        .withColumn("lag_days", lag)
+        .groupBy("campaign_id", bucket.alias("lag_bucket"))
+        .agg(F.count(F.lit(1)).alias("households"),
+             F.min("lag_days").alias("min_lag_days"), F.max("lag_days").alias("max_lag_days"))
+    )
+
+
 def conversion_match_breakdown(conversions: DataFrame, bridge: DataFrame, spark) -> DataFrame:
     """Feed rows per outcome (device, ip, unmatched) and resolved pairs per tier."""
     dev_ids = (bridge.where(F.col("identity").isNotNull() & (F.col("id_type") != "ip"))

@@ -231,6 +231,11 @@ def campaign_state_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.campaign_state_match(m.src.ad_impressions, m.bridge, m.spine_state)
 
 
+def conversion_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Model(spark, data_dir)
+    return att.conversion_lag_report(m.exposure, m.src.conversion_events, m.bridge)
+
+
 def conversion_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model(spark, data_dir).conversions_resolved
 
