@@ -80,9 +80,8 @@ def household_identity_counts(id_links: DataFrame, bridge: DataFrame) -> DataFra
     )
 
 
-def _match_counts(feed: str, ids: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
-    """identities / matched / match_rate for distinct ``ids`` against distinct ``known``."""
-    hits = known.select(*keys).distinct().withColumn("_hit", F.lit(1))
+def _match_counts(feed: str, ids: DataFrame, hits: DataFrame, keys: list[str]) -> DataFrame:
+    """identities / matched / match_rate for distinct ``ids`` against keyed ``hits``."""
     return (
         ids.distinct()
         .join(hits, keys, "left")
@@ -99,27 +98,38 @@ def _match_counts(feed: str, ids: DataFrame, known: DataFrame, keys: list[str])
 def identity_match_rate(bridge: DataFrame, device_audience_feed: DataFrame,
                         tv_segments: DataFrame, segment_members: DataFrame,
                         conversion_events: DataFrame) -> DataFrame:
-    """Share of each feed's distinct identities that resolve through the bridge."""
-    ident = bridge.where(F.col("identity").isNotNull())
+    """Share of each feed's distinct identities that resolve through the bridge.
+
+    The bridge is reduced once to distinct (identity, id_type) pairs and one
+    flag row per identity; every feed probes those, so the identity map is
+    aggregated once however many feeds are measured.
+    """
+    pairs = bridge.where(F.col("identity").isNotNull()).select("identity", "id_type").distinct()
+    flags = pairs.groupBy("identity").agg(
+        F.max(F.col("id_type") == "ip").alias("_ip"), F.max(F.col("id_type") != "ip").alias("_dev"))
+
+    def hits(cond) -> DataFrame:
+        return flags.where(cond).select("identity", F.lit(1).alias("_hit"))
+
     parts = [
         _match_counts(
             "device_audience_feed",
             device_audience_feed.where(F.col("device_id").isNotNull())
             .select(F.col("device_id").alias("identity")),
-            ident, ["identity"]),
+            hits(F.lit(True)), ["identity"]),
         _match_counts(
             "tv_segments",
             tv_segments.where(F.col("ip_address").isNotNull())
             .select(F.col("ip_address").alias("identity")),
-            ident.where(F.col("id_type") == "ip"), ["identity"]),
+            hits(F.col("_ip")), ["identity"]),
         _match_counts(
             "segment_members",
             segment_members.select("identity", "id_type"),
-            ident, ["identity", "id_type"]),
+            pairs.withColumn("_hit", F.lit(1)), ["identity", "id_type"]),
         _match_counts(
             "conversion_events",
             conversion_events.where(F.col("maid").isNotNull()).select(F.col("maid").alias("identity")),
-            ident.where(F.col("id_type") != "ip"), ["identity"]),
+            hits(F.col("_dev")), ["identity"]),
     ]
     out = parts[0]
     for p in parts[1:]:

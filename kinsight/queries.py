@@ -208,7 +208,9 @@ def media_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spine_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc.spine_checks(Model(spark, data_dir).spine)
+    """The spine checks of the monthly refresh, run on the spine it stored."""
+    run = _profile_run(spark, data_dir)
+    return spark.read.parquet(run.path("checks")).select(*qc.REPORT_COLUMNS)
 
 
 def spine_value_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,12 +421,15 @@ def persona_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality ------------------------------------------------------------
 
 def segment_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Model(spark, data_dir)
-    return qc.segment_checks(m.fact, m.dictionary)
+    """The checks the nightly segment build ran on its stored fact and dictionary."""
+    run = _segment_run(spark, data_dir)
+    return spark.read.parquet(run.path("checks")).select(*qc.REPORT_COLUMNS)
 
 
 def device_snapshot_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc.device_snapshot_checks(Model(spark, data_dir).snapshot)
+    """The checks the nightly segment build ran on its stored device snapshot."""
+    run = _segment_run(spark, data_dir)
+    return spark.read.parquet(run.path("device_snapshot_checks")).select(*qc.REPORT_COLUMNS)
 
 
 # --- jobs ---------------------------------------------------------------
