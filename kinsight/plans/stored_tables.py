@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kinsight.operators import identity as idn
+from kinsight.operators import profiles as prof
 from kinsight.operators import quality as qc
 from kinsight.operators import segments as seg
 from kinsight.sources import sinks
@@ -34,6 +35,14 @@ def build_identity_bridge(spark: SparkSession, src: Sources, work_dir: str,
     return stored
 
 
+def build_spine_state(spark: SparkSession, src: Sources, work_dir: str) -> DataFrame:
+    """Store (household_id, state) of the spine, the lookup every resolution uses."""
+    path = os.path.join(work_dir, "spine_state")
+    spine = prof.household_spine(src.id_links, src.consumer_profiles, columns=["household_id", "state"])
+    sinks.replace_table(spine.distinct(), path)
+    return spark.read.parquet(path)
+
+
 def build_device_snapshot(spark: SparkSession, src: Sources, work_dir: str,
                           fail_on_error: bool = False) -> DataFrame:
     """Replace the device audience snapshot in full and run its checks.

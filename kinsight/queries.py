@@ -63,7 +63,10 @@ class Model:
 
     @property
     def bridge(self) -> DataFrame:
-        return self._get("bridge", lambda: idn.identity_bridge(self.src.id_links))
+        """The stored identity bridge, built once per data folder and session."""
+        return self._get("bridge", lambda: _job_run(
+            self.spark, self.src.data_dir, "identity-bridge",
+            lambda work: stored.build_identity_bridge(self.spark, self.src, work)))
 
     @property
     def rep_profiles(self) -> DataFrame:
@@ -76,8 +79,10 @@ class Model:
 
     @property
     def spine_state(self) -> DataFrame:
-        return self._get("spine_state", lambda: prof.decode_spine(
-            self.rep_profiles, self.as_of, ["household_id", "state"]))
+        """Stored (household_id, state) of the spine, built once per data folder and session."""
+        return self._get("spine_state", lambda: _job_run(
+            self.spark, self.src.data_dir, "spine-state",
+            lambda work: stored.build_spine_state(self.spark, self.src, work)))
 
     @property
     def conversions_resolved(self) -> DataFrame:
@@ -134,8 +139,7 @@ def household_representative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored.build_identity_bridge(spark, Sources(spark, data_dir),
-                                        new_work_dir(spark, "identity-bridge"))
+    return Model(spark, data_dir).bridge
 
 
 def shared_identity_report(spark: SparkSession, data_dir: str) -> DataFrame:

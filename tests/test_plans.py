@@ -24,7 +24,9 @@ def test_spine_part_reads_only_needed_profile_columns(spark, sf001):
 
 
 def test_bridge_type_filter_reaches_the_scan(spark, sf001):
-    text = plan_text(queries.identity_bridge(spark, sf001))
+    from kinsight.operators.identity import identity_bridge
+    from kinsight.sources.tables import Sources
+    text = plan_text(identity_bridge(Sources(spark, sf001).id_links))
     assert "PushedFilters: [In(id_type" in text or "PushedFilters: [IsNotNull(id_type), In(id_type" in text
 
 
