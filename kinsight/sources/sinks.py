@@ -29,6 +29,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling function created in this run.
+
+    Only ever called on folders a merge or stream batch wrote itself, after
+    the target write that read them has committed.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -133,6 +146,7 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Seque
 
     if not path_exists(spark, target):
         delta.write.partitionBy(partition_col).parquet(target)
+        remove_staging(spark, staged_delta)
         return {"touched": delta_parts, "emptied": [], "delta_partitions": delta_parts}
 
     current = spark.read.schema(delta.schema).parquet(target)
@@ -141,6 +155,7 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Seque
     # Touched partitions number at most the distinct partition values (dates).
     touched = sorted(set(delta_parts) | {r[0] for r in moved_from.collect()})
     if not touched:
+        remove_staging(spark, staged_delta)
         return {"touched": [], "emptied": [], "delta_partitions": delta_parts}
     kept = current.where(F.col(partition_col).isin(touched)).join(delta_keys, list(keys), "left_anti")
     staged = os.path.join(work_dir, "merged")
@@ -155,6 +170,8 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Seque
         for p in emptied:
             empty.write.mode("overwrite").parquet(
                 os.path.join(target, f"{partition_col}={_partition_literal(p)}"))
+    remove_staging(spark, staged)
+    remove_staging(spark, staged_delta)
     return {"touched": touched, "emptied": emptied, "delta_partitions": delta_parts}
 
 

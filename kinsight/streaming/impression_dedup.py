@@ -47,6 +47,7 @@ def _dedupe_batch(sink: str, work_dir: str):
                     .join(keys, "transaction_id", "left_semi"))
             fresh = fresh.join(seen, "transaction_id", "left_anti")
         fresh.write.mode("append").parquet(sink)
+        sinks.remove_staging(spark, staged)
     return process
 
 
