@@ -1,12 +1,11 @@
-"""Connected components of households that share device identities.
-
-The graph is kept bipartite (household -- identity) so a shared identity is
-one node, never a clique of household pairs. Labels propagate as minimum
-household ids: each identity takes the smallest label of its households,
-each household the smallest label of its identities, followed by a pointer
-jump (a household adopts its label's label). The loop stops when no label
-changes; every round's labels are checkpointed to the shared checkpoint
-folder so lineage stays short and a lost executor recomputes one round.
+"""Connected components by alternating large-star and small-star steps.
+
+Every edge points from a node to a smaller one. A large-star step hangs each
+node under the smallest parent of its parent; a small-star step hangs a node's
+other parents under its smallest one. The two steps shrink every component to
+a star around its smallest node in about log^2(n) rounds, however long its
+chains are, so the loop needs no cap. Both steps are joins and minimums: no
+neighbour list is ever gathered, and a hub's edges split over tasks.
 """
 
 from __future__ import annotations
@@ -15,43 +14,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinsight.operators.identity import DEVICE_TYPES, spine_households
-from kinsight.session import checkpoint_root
-
-MAX_ROUNDS = 100
-
-
-def identity_components(id_links: DataFrame, bridge: DataFrame, id_types=DEVICE_TYPES,
-                        max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """household_id, component_id (smallest member), component_size."""
-    spark = id_links.sparkSession
-    checkpoint_root(spark)
-    edges = (
-        bridge.where(F.col("id_type").isin(list(id_types)) & F.col("identity").isNotNull())
-        .select("household_id", "id_type", "identity").distinct()
-        .checkpoint()
-    )
-    labels = spine_households(id_links).select(
-        "household_id", F.col("household_id").alias("label")).checkpoint()
-
-    for _ in range(max_rounds):
-        node_min = (edges.join(labels, "household_id")
-                    .groupBy("id_type", "identity").agg(F.min("label").alias("node_label")))
-        hh_min = (edges.join(node_min, ["id_type", "identity"])
-                  .groupBy("household_id").agg(F.min("node_label").alias("cand")))
-        stepped = labels.join(hh_min, "household_id", "left").select(
-            "household_id", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        jump = stepped.select(F.col("household_id").alias("label"), F.col("label").alias("_ll"))
-        new = (stepped.join(jump, "label", "left")
-               .select("household_id", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "household_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "household_id", F.col("label").alias("component_id"), "component_size")
+from kinsight.session import new_work_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node, component (its smallest member) for every node with a neighbour.
+
+    ``edges`` has two columns of one type, in any direction. Rows with a NULL
+    end, self-loops and repeated edges are allowed and change nothing. Each
+    round is written to the shared checkpoint folder, so lineage stays short.
+    """
+    spark = edges.sparkSession
+    folder = new_work_dir(spark, "components")
+    a, b = (F.col(f"`{c}`") for c in edges.columns)
+    current = edges.where(a != b).select(F.greatest(a, b).alias("child"), F.least(a, b).alias("parent")).distinct()
+    seen, step = None, 0
+    while True:
+        path = f"{folder}/round-{step}"
+        current.write.parquet(path)
+        current = spark.read.parquet(path)
+        # The set of edges, told by its size and two order-free checksums.
+        state = current.agg(
+            F.count(F.lit(1)),
+            F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)")),
+            F.sum(F.hash("parent", "child").cast("long"))).first()
+        if state == seen:
+            return current.select(F.col("child").alias("node"), F.col("parent").alias("component")).union(
+                current.select("parent", "parent").distinct())
+        seen, step = state, step + 1
+        current = _small_star(_large_star(current))
+
+
+def _least_parent(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("child").agg(F.min("parent").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    up = _least_parent(edges).withColumnRenamed("child", "parent")
+    return edges.join(up, "parent", "left").select("child", F.coalesce("least", "parent").alias("parent")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = _least_parent(edges)
+    others = edges.join(least, "child").where(F.col("parent") != F.col("least"))
+    return others.select(F.col("parent").alias("child"), F.col("least").alias("parent")).union(least).distinct()
+
+
+def identity_components(id_links: DataFrame, bridge: DataFrame, id_types=DEVICE_TYPES) -> DataFrame:
+    """household_id, component_id (smallest member), component_size.
+
+    Households that hold the same device identity are linked. Each identity
+    links its households to the smallest of them, so a shared identity gives a
+    star, never all pairs.
+    """
+    held = bridge.where(F.col("id_type").isin(list(id_types)) & F.col("identity").isNotNull())
+    first = held.groupBy("id_type", "identity").agg(F.min("household_id").alias("first_household"))
+    links = held.join(first, ["id_type", "identity"]).select("household_id", "first_household")
+    found = connected_components(links).withColumnRenamed("node", "household_id")
+    labels = spine_households(id_links).join(found, "household_id", "left").select(
+        "household_id", F.coalesce("component", "household_id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("household_id", "component_id", "component_size")
