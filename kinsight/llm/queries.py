@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsight.llm import mixing, packing, simhash
+from kinsight.llm import mixing, packing, quality_rules, repeated_passages, secrets, simhash
 from kinsight.llm.common import documents, stored
 
 
@@ -27,3 +27,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.token_pieces(documents(spark, data_dir), os.environ["TOKENIZER_DIR"])
     digests = pieces.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.packed(stored(digests, "piece-digests")).withColumnRenamed("id", "doc_id")
+
+
+def quality_rules_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like those labelled good and pass the base rules."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    trusted = labels.where(F.col("quality") == 1).select("doc_id")
+    return quality_rules.judged(documents(spark, data_dir), trusted).withColumnRenamed("id", "doc_id")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, by kind."""
+    found = secrets.scanned(documents(spark, data_dir))
+    counts = [secrets.counted(F.col("base"), kind).alias(f"n_{kind}") for kind, *_ in secrets.KNOWN]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur elsewhere."""
+    left = repeated_passages.without_repeats(documents(spark, data_dir))
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

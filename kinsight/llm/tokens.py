@@ -24,13 +24,15 @@ class TextEncoder:
     ``<name>.tiktoken``. A token never reaches over a single space into the
     word before, so words are encoded once and remembered. Texts with runs of
     spaces or with a special token's string go through the tokenizer whole.
+    With ``plain``, such strings are ordinary text, so no text can hold the id.
     """
 
-    def __init__(self, folder: str, name: str = "byte_bpe_50k"):
+    def __init__(self, folder: str, name: str = "byte_bpe_50k", plain: bool = False):
         path = os.path.join(folder, f"{name}.json")
         self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = plain
         with open(path, encoding="utf-8") as f:
-            self.special = [t["content"] for t in json.load(f)["added_tokens"]]
+            self.special = [] if plain else [t["content"] for t in json.load(f)["added_tokens"]]
         with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.fast = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -74,6 +76,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(folder: str, name: str = "byte_bpe_50k") -> TextEncoder:
+def text_encoder(folder: str, name: str = "byte_bpe_50k", plain: bool = False) -> TextEncoder:
     """One encoder for each Python worker."""
-    return TextEncoder(folder, name)
+    return TextEncoder(folder, name, plain)
