@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsight.llm import mixing, packing, quality_rules, repeated_passages, secrets, simhash
+from kinsight.llm import mixing, nearest, packing, quality_rules, repeated_passages, secrets, simhash
 from kinsight.llm.common import documents, stored
 
 
@@ -48,3 +48,10 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur elsewhere."""
     left = repeated_passages.without_repeats(documents(spark, data_dir))
     return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    found = nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+    return found.withColumnRenamed("id", "vec_id")
