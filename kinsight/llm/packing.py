@@ -144,3 +144,9 @@ def sequences(pieces: DataFrame) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     return pieces.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p.ids)), "")).alias("ids"))
+
+
+def packed_digests(docs: DataFrame, tokenizer_dir: str, size: int = 2048) -> DataFrame:
+    """As ``packed_documents``, with a checksum of each piece's ids instead of the ids."""
+    pieces = token_pieces(docs, tokenizer_dir, size=size)
+    return packed(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "piece-digests"), size)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsight.llm import mixing, nearest, packing, quality_rules, repeated_passages, secrets, simhash
-from kinsight.llm.common import documents, stored
+from kinsight.llm import mixing, nearest, packing, quality_model, quality_rules, repeated_passages, secrets, simhash, toxicity
+from kinsight.llm.common import documents
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +24,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(documents(spark, data_dir), os.environ["TOKENIZER_DIR"])
-    digests = pieces.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.packed(stored(digests, "piece-digests")).withColumnRenamed("id", "doc_id")
+    return packing.packed_digests(documents(spark, data_dir), os.environ["TOKENIZER_DIR"]).withColumnRenamed("id", "doc_id")
 
 
 def quality_rules_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +53,26 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     found = nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def remainder(by: int) -> Column:
+    """A fixed split of the documents by their id; NULL ids are in no part."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % by, F.lit(-1))
+
+
+def _predicted(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learnt from three quarters of the labels."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    network = toxicity.fitted(docs, labels.where(remainder(4) != 2))
+    return _predicted(toxicity.scored(docs, network), remainder(4) == 2)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, learnt from four fifths of the labels."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    return _predicted(quality_model.scored(docs, labels.where(remainder(5) != 0)), remainder(5) == 0)

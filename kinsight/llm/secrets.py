@@ -119,18 +119,19 @@ def dismissal_limits(tokens: DataFrame, share: float = FALSE_DISMISSALS) -> dict
     return limits
 
 
-def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """id, ``keep``, base and spans of every document: arrays of (start, rank, end, text) in order.
+def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """id, base and spans of every document: arrays of (start, rank, end, text) in order.
 
     ``base`` has the known formats, ``spans`` also random tokens that overlap
     none of them; rank counts kinds in the order of KNOWN, then RANDOM. NULL
-    texts are empty and have no spans. Repeated rows keep a row each.
+    texts are empty and have no spans. Repeated rows keep a row each. The id may
+    be a struct of all columns.
     """
     text, none = F.coalesce(F.col(text_col), F.lit("")), F.array().cast(SPANS)
     found = [F.when(text.rlike(HINTS[kind]), matches(text, pattern, group, least, rank)).otherwise(none)
              for rank, (kind, pattern, group, least) in enumerate(KNOWN)]
     tokens = F.when(text.rlike(CANDIDATE), matches(text, CANDIDATE, 0, 20, len(KNOWN))).otherwise(none)
-    first = docs.select(F.col(id_col).alias("id"), *keep, F.array_sort(F.concat(*found)).alias("base"), tokens.alias("tokens"))
+    first = docs.select(F.col(id_col).alias("id"), F.array_sort(F.concat(*found)).alias("base"), tokens.alias("tokens"))
     free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     first = stored(first.withColumn("tokens", free), "secret-candidates")
     # Each distinct token is tested once; copies count once in the error control.
@@ -140,11 +141,11 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", kee
     limit = F.coalesce(*[F.when((F.col("encoding") == e) & (F.col("size_class") == s), p) for (e, s), p in limits.items()], F.lit(-1.0))
     random = tested.where(F.col("p") > limit).select("token")
     row = F.monotonically_increasing_id()
-    held = first.where(F.size("tokens") > 0).select("id", "base", "tokens", *keep, row.alias("row"))
+    held = first.where(F.size("tokens") > 0).select("id", "base", "tokens", row.alias("row"))
     hits = held.select("row", F.explode("tokens").alias("t")).join(random, F.col("t.text") == F.col("token")).groupBy("row").agg(
         F.collect_list("t").alias("more"))
     more = held.join(hits, "row", "left").withColumn("spans", F.array_sort(F.concat("base", F.coalesce("more", none))))
-    columns = ["id", *keep, "base", "spans"]
+    columns = ["id", "base", "spans"]
     return first.where(F.size("tokens") == 0).withColumn("spans", F.col("base")).select(*columns).union(more.select(*columns))
 
 
@@ -171,3 +172,10 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     whole = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def without_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with their columns and all their rows, secrets masked in the texts."""
+    found = scanned(docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text")), "doc", "text")
+    columns = [redacted(F.col(f"id.{c}"), F.col("spans")).alias(c) if c == text_col else F.col(f"id.`{c}`") for c in docs.columns]
+    return found.select(*columns)

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kinsight.llm.common import stored
 from kinsight.operators.graph import connected_components
@@ -49,8 +50,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             prints = [simhash(t.as_py(), shingle) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["id", "fingerprint"])
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(hashed, f"id {id_type}, fingerprint long")
+    return rows.mapInArrow(hashed, StructType([rows.schema["id"], StructField("fingerprint", LongType())]))
 
 
 def _masks(bits: int) -> list[int]:
@@ -95,3 +95,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     by_print = stored(members.join(least, "root").select("fingerprint", "component"), "fingerprint-groups")
     return prints.join(by_print, "fingerprint").select(
         "id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with their columns, but only one row of each group of near duplicates: the one with the smallest id.
+
+    Of equal rows that share this id and text, one stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    groups = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", shingle, max_bits)
+    firsts = groups.where(F.col("id") == F.col("component")).select(F.col("id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    return rows.join(firsts, "key").dropDuplicates(["key"]).select("doc.*")
