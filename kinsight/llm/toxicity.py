@@ -14,6 +14,7 @@ fixed number of steps; all texts are scored in Spark tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -231,16 +232,10 @@ def fit(texts: list[str], labels: list[int], seed: int = 3) -> Network:
 
     # How much more often toxic texts hold each word and each character sequence. It starts the vectors'
     # first component, and picks each text's first window.
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    pairs = np.unique(owner * len(words) + ids)
-    own, word = pairs // len(words), pairs % len(words)
-    by_word = _leaning(own, rows[word], WORD_ROWS, labels, learn)
-    many = counts[word]
-    grams = np.repeat(starts[word] - (np.cumsum(many) - many), many) + np.arange(many.sum())
-    pairs = np.unique(np.repeat(own, many) * CHAR_ROWS + chars[grams])
-    by_char = _leaning(pairs // CHAR_ROWS, pairs % CHAR_ROWS, CHAR_ROWS, labels, learn)
-    pairs = np.unique(np.repeat(own, len(HEADS)) * CHAR_ROWS + heads[word].ravel())
-    by_head = _leaning(pairs // CHAR_ROWS, pairs % CHAR_ROWS, CHAR_ROWS, labels, learn)
+    held = [np.unique(s) for s in split]
+    by_word = _leaning((rows[h] for h in held), WORD_ROWS, labels, learn)
+    by_char = _leaning((np.concatenate([chars[:0], *(chars[a:a + n] for a, n in zip(starts[h], counts[h]))]) for h in held), CHAR_ROWS, labels, learn)
+    by_head = _leaning((heads[h].ravel() for h in held), CHAR_ROWS, labels, learn)
     for name, leaning in (("word", by_word), ("char", by_char), ("head", by_head)):
         # What few texts hold would only be learnt by heart: its vector stays 0, like that of anything new.
         network.weights[name][:, 0] = leaning
@@ -283,9 +278,15 @@ def fit(texts: list[str], labels: list[int], seed: int = 3) -> Network:
     return network
 
 
-def _leaning(text: np.ndarray, row: np.ndarray, size: int, labels: np.ndarray, learn: np.ndarray) -> np.ndarray:
-    """Log-odds of a toxic text given each row, less those of any text; 0 for rows that fewer than LEAST_TEXTS hold."""
-    toxic, clean = (np.bincount(row[learn[text] & (labels[text] == c)], minlength=size) for c in (1, 0))
+def _leaning(held: Iterable[np.ndarray], size: int, labels: np.ndarray, learn: np.ndarray) -> np.ndarray:
+    """Log-odds of a toxic text given each row, less those of any text; 0 for rows that fewer than LEAST_TEXTS hold.
+
+    ``held`` gives the rows that each text holds.
+    """
+    clean, toxic = sums = np.zeros((2, size))
+    for rows, label, used in zip(held, labels, learn):
+        if used:
+            sums[int(label), np.unique(rows)] += 1
     few = toxic + clean < LEAST_TEXTS
     # Classes weigh alike, so that the sample's balance doesn't matter.
     toxic, clean = toxic / max((learn & (labels == 1)).sum(), 1), clean / max((learn & (labels == 0)).sum(), 1)
