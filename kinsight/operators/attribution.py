@@ -17,18 +17,16 @@ shuffled once, by transaction, to pick the row that carries the winner.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsight.session import bounded_broadcast
 from kinsight.sources.tables import IMPRESSION_COLUMNS
 
 IP_TIER, DEVICE_TIER = 0, 1
 TIER_NAMES = {IP_TIER: "ip", DEVICE_TIER: "device"}
 
-# Conversion resolution is broadcast into the exposure join only under this
-# many (household, campaign) rows; above it the join shuffles.
-CONVERSION_BROADCAST_ROWS = 5_000_000
 
 
 def household_states(spine: DataFrame) -> DataFrame:
@@ -335,40 +333,43 @@ EXPOSURE_COLUMNS = ["household_id", "partner_campaign_id", "has_conversion", *IM
 
 
 def flag_conversions(resolved: DataFrame, conversions_resolved: DataFrame,
-                     max_broadcast_rows: int = CONVERSION_BROADCAST_ROWS,
-                     known_rows: int | None = None) -> DataFrame:
+                     columns: Sequence[str] = ()) -> DataFrame:
     """Attach the conversion flag and partner id on (household, campaign).
 
     No time window: every impression of a converting household and campaign
-    is flagged. The resolved conversions are broadcast only under a counted
-    bound; otherwise the join shuffles.
+    is flagged. ``columns`` are those to return, by default all.
     """
     conv = conversions_resolved.select(
         "household_id", "campaign_id", "partner_campaign_id", F.lit(True).alias("_conv"))
-    if known_rows is None:
-        conv, _ = bounded_broadcast(conv, max_broadcast_rows)
-    elif known_rows <= max_broadcast_rows:
-        conv = F.broadcast(conv)
     return (
         resolved.join(conv, ["household_id", "campaign_id"], "left")
         .withColumn("has_conversion", F.coalesce(F.col("_conv"), F.lit(False)))
-        .select(*EXPOSURE_COLUMNS)
+        .select(*(columns or EXPOSURE_COLUMNS))
     )
 
 
+REACH_COLUMNS = ["household_id", "transaction_id", "campaign_id", "event_date", "has_conversion", "partner_campaign_id"]
+
+
+def campaign_reach(impressions: DataFrame, bridge: DataFrame, spine: DataFrame, conversions_resolved: DataFrame) -> DataFrame:
+    """The exposure table's rows with only the columns that campaign reports need.
+
+    They all come from the winning probe, so the log's wide columns are never read.
+    """
+    resolved = resolve_transactions(impressions, bridge, spine).where(F.col("win").isNotNull()).select(
+        "transaction_id", F.col("win.hh").alias("household_id"), "win.campaign_id", "win.event_date")
+    return flag_conversions(resolved, conversions_resolved, REACH_COLUMNS)
+
+
 def campaign_exposure(impressions: DataFrame, conversions: DataFrame, bridge: DataFrame,
                       spine: DataFrame, conversions_resolved: DataFrame | None = None,
-                      lookups: tuple[DataFrame, DataFrame] | None = None,
-                      conversion_rows: int | None = None) -> DataFrame:
+                      lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The exposure table: resolved impressions flagged with conversions.
-
-    ``conversion_rows`` is the counted size of ``conversions_resolved`` when
-    the caller already knows it (a stored table), sparing a second count.
     """
     if conversions_resolved is None:
         conversions_resolved = conversion_resolution(conversions, bridge)
     return flag_conversions(resolved_impression_rows(impressions, bridge, spine, lookups),
-                            conversions_resolved, known_rows=conversion_rows)
+                            conversions_resolved)
 
 
 def legacy_coalesce_resolution(impressions: DataFrame, bridge: DataFrame) -> DataFrame:

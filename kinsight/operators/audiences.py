@@ -12,9 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinsight.session import bounded_broadcast
 
-DICTIONARY_BROADCAST_ROWS = 2_000_000
 # Sketch precision: 2^14 registers, about 0.8% standard error.
 HLL_LG_K = 14
 
@@ -29,7 +27,7 @@ def level_segments(dictionary: DataFrame, levels: Mapping[str, str]) -> DataFram
 
 def audience_by_level(fact: DataFrame, dictionary: DataFrame, levels: Mapping[str, str]) -> DataFrame:
     """Distinct households holding any taxonomy segment under the given levels."""
-    segs = bounded_broadcast(level_segments(dictionary, levels), DICTIONARY_BROADCAST_ROWS)[0]
+    segs = level_segments(dictionary, levels)
     return (
         fact.where(F.col("segment_source") == "taxonomy")
         .join(segs, "segment_id", "left_semi")
@@ -47,7 +45,7 @@ def search_segments(dictionary: DataFrame, text: str) -> DataFrame:
 
 def audience_by_search(fact: DataFrame, dictionary: DataFrame, text: str) -> DataFrame:
     """Households holding a segment found by name, with how many they hold."""
-    segs = bounded_broadcast(search_segments(dictionary, text), DICTIONARY_BROADCAST_ROWS)[0]
+    segs = search_segments(dictionary, text)
     return (
         fact.join(segs, ["segment_id", "segment_source"], "left_semi")
         .groupBy("household_id")
@@ -88,16 +86,16 @@ def segment_sizes(fact: DataFrame) -> DataFrame:
 
 
 def segment_size_estimate(fact: DataFrame) -> DataFrame:
-    """HyperLogLog++ household count per segment (about 1% relative error)."""
+    """Sketched household count per segment: near exact for small ones, within about 1% for large ones."""
     return fact.groupBy("segment_id", "segment_source").agg(
-        F.approx_count_distinct("household_id", rsd=0.01).cast("double").alias("households_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("household_id", HLL_LG_K)).cast("double").alias("households_estimate"))
 
 
 def category_members(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct (household_id, category) from taxonomy memberships and level 1."""
     cats = dictionary.where(F.col("segment_source") == "taxonomy").select(
         "segment_id", F.col("segment_l1").alias("category")).distinct()
-    cats = bounded_broadcast(cats, DICTIONARY_BROADCAST_ROWS)[0]
+    cats = cats
     return (
         fact.where(F.col("segment_source") == "taxonomy")
         .join(cats, "segment_id")
@@ -167,8 +165,7 @@ def category_overlap_matrix(members: DataFrame) -> DataFrame:
 def rolled_up_segment_sizes(fact: DataFrame, metadata_nodes: DataFrame, closure: DataFrame) -> DataFrame:
     """Direct and rolled-up (self or any descendant) household counts per taxonomy node."""
     held = fact.where(F.col("segment_source") == "taxonomy").select("household_id", "segment_id")
-    up = bounded_broadcast(
-        closure.select("segment_id", F.col("ancestor_id").alias("_anc")), DICTIONARY_BROADCAST_ROWS)[0]
+    up = closure.select("segment_id", F.col("ancestor_id").alias("_anc"))
     rolled = (
         held.join(up, "segment_id")
         .select("household_id", F.col("_anc").alias("segment_id"))

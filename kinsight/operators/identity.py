@@ -90,7 +90,7 @@ def _match_counts(feed: str, ids: DataFrame, hits: DataFrame, keys: list[str]) -
             F.lit(feed).alias("feed"),
             "identities",
             "matched",
-            (F.col("matched") / F.col("identities")).alias("match_rate"),
+            F.try_divide("matched", "identities").alias("match_rate"),
         )
     )
 

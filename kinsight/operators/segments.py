@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from kinsight.functions.decode import normalize_name, typed_null
 from kinsight.operators.identity import BRIDGE_TYPES
 from kinsight.operators.taxonomy import metadata_edges, metadata_nodes
-from kinsight.session import bounded_broadcast
 
 SOURCES = ("taxonomy", "ip", "device", "persona")
 DICTIONARY_COLUMNS = [
     "segment_id", "segment_name", "segment_l1", "segment_l2", "segment_l3", "segment_l4",
     "segment_l5", "segment_description", "segment_source",
 ]
-# The taxonomy is a fixed catalogue; this bound only guards its broadcast.
-CATALOGUE_BROADCAST_ROWS = 1_000_000
 
 
 def active(members: DataFrame) -> DataFrame:
@@ -32,7 +29,7 @@ def active(members: DataFrame) -> DataFrame:
 
 def _known_segment_ids(metadata: DataFrame) -> DataFrame:
     ids = metadata_nodes(metadata).select(F.col("segment").alias("segment_id")).distinct()
-    return bounded_broadcast(ids, CATALOGUE_BROADCAST_ROWS)[0]
+    return ids
 
 
 def taxonomy_memberships(members: DataFrame, metadata: DataFrame, bridge: DataFrame,
@@ -91,7 +88,7 @@ def device_memberships(snapshot: DataFrame, bridge: DataFrame) -> DataFrame:
 def persona_memberships(rep_profiles: DataFrame, persona_codes: DataFrame) -> DataFrame:
     """The representative's persona code when the lookup knows it."""
     codes = persona_codes.select(F.col("persona_code").alias("segment_id")).distinct()
-    codes = bounded_broadcast(codes, CATALOGUE_BROADCAST_ROWS)[0]
+    codes = codes
     return (
         rep_profiles.select("household_id", F.col("persona_code").alias("segment_id"))
         .join(codes, "segment_id", "left_semi")
@@ -122,7 +119,7 @@ def describe_segments(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     Segment ids are unique only within a source, so the join is on
     (segment_id, segment_source); the dictionary is a counted broadcast.
     """
-    dim = bounded_broadcast(dictionary, CATALOGUE_BROADCAST_ROWS)[0]
+    dim = dictionary
     return fact.join(dim, ["segment_id", "segment_source"], "left")
 
 
@@ -181,10 +178,10 @@ def category_leaf_memberships(members: DataFrame, metadata: DataFrame, bridge: D
     """
     nodes = metadata_nodes(metadata).where(F.col("category") == category).select(
         F.col("segment").alias("segment_id"), "l1", "l2", "l3", "l4", "l5", "segment_description")
-    nodes = bounded_broadcast(nodes, CATALOGUE_BROADCAST_ROWS)[0]
+    nodes = nodes
     edges = metadata_edges(metadata).where(F.col("category") == category).select(
         F.col("child_segment").alias("segment_id"), F.col("parent_segment").alias("_parent"))
-    edges = bounded_broadcast(edges, CATALOGUE_BROADCAST_ROWS)[0]
+    edges = edges
 
     held = (
         members.where(F.col("id_type").isin(list(id_types)))

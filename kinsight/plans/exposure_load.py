@@ -74,11 +74,10 @@ class _Inputs:
         self.lookups = (spark.read.parquet(tables.path("ip_lookup")),
                         spark.read.parquet(tables.path("device_lookup")))
         self.conversions = spark.read.parquet(tables.path("conversions"))
-        self.conversion_rows = self.conversions.count()
 
     def exposure(self, rows: DataFrame) -> DataFrame:
         return att.campaign_exposure(rows, None, self.bridge, self.spine_state, self.conversions,
-                                     self.lookups, self.conversion_rows)
+                                     self.lookups)
 
 
 def delivery_dates(impressions: DataFrame) -> list[dt.date]:
@@ -104,19 +103,27 @@ def target_watermark(spark: SparkSession, target: str):
 PROGRESS_SCHEMA = "delivery_date date, watermark date"
 
 
-def _progress(spark: SparkSession, tables: ExposureTables) -> DataFrame:
-    if not sinks.path_exists(spark, tables.path("progress")):
+def _marks(spark: SparkSession, tables: ExposureTables, name: str) -> DataFrame:
+    """The batches that have started or, in ``progress``, finished, with their watermarks."""
+    if not sinks.path_exists(spark, tables.path(name)):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(tables.path("progress"))
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(tables.path(name))
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, day: dt.date, tables: ExposureTables,
                inputs: _Inputs, watermark, run_checks: bool = True):
     """Watermark, resolve, flag and merge one delivery batch; returns the new watermark.
 
-    The watermark in force is recorded with the batch in ``progress``, from
-    which the rows it dropped are counted later in one pass.
+    The watermark in force is recorded in ``started`` before the merge, so a
+    run that stops inside it repeats the batch with the same watermark, not
+    with one that half of the batch has moved. ``progress`` records it again
+    once the batch is in; the rows it dropped are counted from there later.
     """
+    started = _marks(spark, tables, "started").where(F.col("delivery_date") == F.lit(day)).first()
+    if started:
+        watermark = started.watermark
+    else:
+        spark.createDataFrame([(day, watermark)], PROGRESS_SCHEMA).write.mode("append").parquet(tables.path("started"))
     kept = sinks.after_watermark(batch, watermark, PARTITION)
     summary = sinks.merge_upsert(spark, inputs.exposure(kept), tables.target, EXPOSURE_KEYS,
                                  PARTITION, tables.path(f"staging-{day.isoformat()}"))
@@ -145,7 +152,7 @@ def nightly_exposure_load(spark: SparkSession, src: Sources, work_dir: str,
         prepare_inputs(spark, src, tables, spine)
     inputs = _Inputs(spark, tables)
     impressions = src.ad_impressions
-    done = {r.delivery_date for r in _progress(spark, tables).collect()}
+    done = {r.delivery_date for r in _marks(spark, tables, "progress").collect()}
     watermark = target_watermark(spark, tables.target) if done else None
     pending = [d for d in delivery_dates(impressions) if d not in done]
     for day in pending[:max_batches] if max_batches is not None else pending:
@@ -170,7 +177,7 @@ def lost_rows(spark: SparkSession, src: Sources, tables: ExposureTables) -> Data
     One pass over the log: each row meets the watermark recorded for its
     delivery batch (a small broadcast table, one row per batch).
     """
-    marks = F.broadcast(_progress(spark, tables).where(F.col("watermark").isNotNull()))
+    marks = F.broadcast(_marks(spark, tables, "progress").where(F.col("watermark").isNotNull()))
     rows = src.ad_impressions.select(
         utc_date(F.col("delivered_at")).alias("delivery_date"), PARTITION, "transaction_id")
     return (

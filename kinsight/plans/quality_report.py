@@ -8,7 +8,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsight.operators import identity as idn
 from kinsight.operators import quality as qc
 from kinsight.plans.exposure_load import ExposureTables, final_checks
 from kinsight.plans.profile_refresh import ProfileRun, mart_tables
@@ -31,7 +30,7 @@ def quality_report(spark: SparkSession, src: Sources, profile: ProfileRun, expos
         final_checks(spark, exposure),
         spark.read.parquet(segments.path("checks")),
         spark.read.parquet(segments.path("device_snapshot_checks")),
-        qc.bridge_checks(idn.identity_bridge(src.id_links)),
+        qc.bridge_checks(spark.read.parquet(exposure.path("bridge"))),
     ]
     parts += [qc.mart_checks(df, name) for name, df in mart_tables(spark, profile).items()]
     report = qc.without_expensive(qc.union_reports([p.select(*qc.REPORT_COLUMNS) for p in parts]),

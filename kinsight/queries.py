@@ -11,7 +11,6 @@ inside the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from kinsight.plans import profile_refresh as prof_job
 from kinsight.plans import quality_report as qr_job
 from kinsight.plans import segment_refresh as seg_job
 from kinsight.plans import stored_tables as stored
-from kinsight.session import new_work_dir
+from kinsight.session import input_state, new_work_dir
 from kinsight.sources.tables import Sources
 
 # Parameters of the standard run.
@@ -89,6 +88,11 @@ class Model:
         return self._get("conv", lambda: att.conversion_resolution(
             self.src.conversion_events, self.bridge))
 
+    @property
+    def reach(self) -> DataFrame:
+        return self._get("reach", lambda: att.campaign_reach(
+            self.src.ad_impressions, self.bridge, self.spine_state, self.conversions_resolved))
+
     @property
     def exposure(self) -> DataFrame:
         return self._get("exposure", lambda: att.campaign_exposure(
@@ -284,28 +288,28 @@ def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aud.campaign_daily_reach(Model(spark, data_dir).exposure)
+    return aud.campaign_daily_reach(Model(spark, data_dir).reach)
 
 
 def campaign_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aud.campaign_reach_estimate(Model(spark, data_dir).exposure)
+    return aud.campaign_reach_estimate(Model(spark, data_dir).reach)
 
 
 def campaign_frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aud.campaign_frequency_distribution(Model(spark, data_dir).exposure)
+    return aud.campaign_frequency_distribution(Model(spark, data_dir).reach)
 
 
 def persona_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
     groups = seg.persona_memberships(m.rep_profiles, m.src.persona_codes).select(
         "household_id", F.col("segment_id").alias("persona_code"))
-    return aud.reach_by_group(m.exposure, groups, "persona_code")
+    return aud.reach_by_group(m.reach, groups, "persona_code")
 
 
 def category_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
     groups = aud.category_members(m.taxonomy_fact, m.dictionary)
-    return aud.reach_by_group(m.exposure, groups, "category")
+    return aud.reach_by_group(m.reach, groups, "category")
 
 
 # --- taxonomy and segments ----------------------------------------------
@@ -438,13 +442,14 @@ def device_snapshot_quality_checks(spark: SparkSession, data_dir: str) -> DataFr
 
 # --- jobs ---------------------------------------------------------------
 
-# Completed job runs of this process, keyed by (application, data folder,
-# job): later queries on the same inputs read the tables the run wrote.
-_RUNS: dict[tuple[str, str, str], object] = {}
+# Completed job runs of this process, keyed by application, data folder, job and
+# the state of the input files: later queries read the tables the run wrote
+# until any input file changes.
+_RUNS: dict[tuple, object] = {}
 
 
 def _job_run(spark: SparkSession, data_dir: str, job: str, build):
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), job)
+    key = (spark.sparkContext.applicationId, data_dir, job, input_state(spark, data_dir))
     if key not in _RUNS:
         _RUNS[key] = build(new_work_dir(spark, job))
     return _RUNS[key]
@@ -536,4 +541,4 @@ def lookalike_audience_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
-    return models.conversion_propensity(m.exposure, m.spine)
+    return models.conversion_propensity(m.reach, m.spine)

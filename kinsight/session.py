@@ -1,5 +1,5 @@
-"""Session-level helpers shared by the jobs: work folders, size-checked
-broadcasts, and UTC calendar dates independent of the session time zone."""
+"""Session-level helpers shared by the jobs: work folders, the state of
+input files, and UTC calendar dates independent of the session time zone."""
 
 from __future__ import annotations
 
@@ -10,10 +10,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when its counted rows stay under this bound.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 # Settings these jobs are designed around on a large cluster. Catalyst and AQE
 # do the rest; nothing here is set by the library itself.
 SCALE_SETTINGS = {
@@ -59,16 +55,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only when a row count proves it small.
-
-    Returns the (possibly hinted) frame and whether it was hinted. Beyond the
-    bound the join stays a shuffle join, so the plan never depends on a guess.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+def input_state(spark: SparkSession, folder: str) -> tuple:
+    """Number, size and a checksum of the files below ``folder``; it changes when any file does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.select("path", "length", "modificationTime").agg(F.count(F.lit(1)), F.sum("length"), F.sum(mark)).first())
 
 
 def utc_date(ts: Column) -> Column:

@@ -16,7 +16,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinsight.session import bounded_broadcast
 from kinsight.sources import sinks
 from kinsight.sources.tables import AD_IMPRESSIONS, IMPRESSION_COLUMNS
 
@@ -29,8 +28,6 @@ def first_copies(rows: DataFrame) -> DataFrame:
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
 
 
-# A micro-batch's transaction ids are broadcast into the sink scan under this bound.
-BATCH_KEY_BROADCAST_ROWS = 5_000_000
 
 
 def _dedupe_batch(sink: str, work_dir: str):
@@ -40,9 +37,9 @@ def _dedupe_batch(sink: str, work_dir: str):
         first_copies(batch).select(*IMPRESSION_COLUMNS).write.mode("overwrite").parquet(staged)
         fresh = spark.read.schema(AD_IMPRESSIONS).parquet(staged)
         if sinks.path_exists(spark, sink):
-            # Probe the sink with this batch's keys (a counted broadcast), so the
-            # growing sink is scanned on one column and never shuffled.
-            keys, _ = bounded_broadcast(fresh.select("transaction_id"), BATCH_KEY_BROADCAST_ROWS)
+            # Probe the sink with this batch's keys on one column; Spark broadcasts
+            # them when the staged batch is small enough.
+            keys = fresh.select("transaction_id")
             seen = (spark.read.schema(AD_IMPRESSIONS).parquet(sink).select("transaction_id")
                     .join(keys, "transaction_id", "left_semi"))
             fresh = fresh.join(seen, "transaction_id", "left_anti")
