@@ -1,8 +1,7 @@
 """Audience queries and campaign reporting over the segment fact, the
 dictionary and the exposure table.
 
-Dictionary lookups are small, counted broadcasts; facts are only ever
-semi-joined or grouped, so no audience is collected to the driver.
+Facts are only ever semi-joined or grouped, so no audience is collected to the driver.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinsight.functions.decode import normalize_name
 
 # Sketch precision: 2^14 registers, about 0.8% standard error.
 HLL_LG_K = 14
@@ -95,7 +95,6 @@ def category_members(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct (household_id, category) from taxonomy memberships and level 1."""
     cats = dictionary.where(F.col("segment_source") == "taxonomy").select(
         "segment_id", F.col("segment_l1").alias("category")).distinct()
-    cats = cats
     return (
         fact.where(F.col("segment_source") == "taxonomy")
         .join(cats, "segment_id")
@@ -103,6 +102,34 @@ def category_members(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def _words(name: str):
+    """Distinct topic words of a display name."""
+    parts = F.split(normalize_name(name), "[-/]")
+    return F.array_distinct(F.filter(parts, lambda w: ~w.isin("", "and")))
+
+
+def segment_overlap_by_source(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Household overlap of each taxonomy category with TV and device segments whose names share a word.
+
+    Households meet only over pairs on one topic, so no household's categories
+    are multiplied with all of its segments.
+    """
+    members = category_members(fact, dictionary)
+    sizes = members.groupBy("category").agg(F.count(F.lit(1)).alias("category_households"))
+    topics = sizes.withColumn("word", F.explode(_words("category")))
+    keys = ["segment_id", "segment_source"]
+    other = fact.where(F.col("segment_source").isin("ip", "device")).select("household_id", *keys).distinct()
+    named = dictionary.where(F.col("segment_source").isin("ip", "device")).select(
+        *keys, F.explode(_words("segment_name")).alias("word"))
+    counts = other.groupBy(*keys).agg(F.count(F.lit(1)).alias("segment_households"))
+    pairs = topics.join(named, "word").select("category", "category_households", *keys).distinct().join(counts, keys)
+    shared = other.join(pairs.select("category", *keys), keys).join(members, ["household_id", "category"]).groupBy(
+        "category", *keys).agg(F.count(F.lit(1)).alias("shared_households"))
+    return pairs.join(shared, ["category", *keys], "left").select(
+        "category", *keys, "category_households", "segment_households",
+        F.coalesce("shared_households", F.lit(0)).cast("bigint").alias("shared_households"))
+
+
 def _household_campaigns(exposure: DataFrame) -> DataFrame:
     """Per (campaign, household): whether any row of it converted."""
     return (

@@ -88,7 +88,6 @@ def device_memberships(snapshot: DataFrame, bridge: DataFrame) -> DataFrame:
 def persona_memberships(rep_profiles: DataFrame, persona_codes: DataFrame) -> DataFrame:
     """The representative's persona code when the lookup knows it."""
     codes = persona_codes.select(F.col("persona_code").alias("segment_id")).distinct()
-    codes = codes
     return (
         rep_profiles.select("household_id", F.col("persona_code").alias("segment_id"))
         .join(codes, "segment_id", "left_semi")
@@ -117,10 +116,9 @@ def describe_segments(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The fact with each segment's display name, levels and description.
 
     Segment ids are unique only within a source, so the join is on
-    (segment_id, segment_source); the dictionary is a counted broadcast.
+    (segment_id, segment_source).
     """
-    dim = dictionary
-    return fact.join(dim, ["segment_id", "segment_source"], "left")
+    return fact.join(dictionary, ["segment_id", "segment_source"], "left")
 
 
 def _concat_levels():
@@ -178,10 +176,8 @@ def category_leaf_memberships(members: DataFrame, metadata: DataFrame, bridge: D
     """
     nodes = metadata_nodes(metadata).where(F.col("category") == category).select(
         F.col("segment").alias("segment_id"), "l1", "l2", "l3", "l4", "l5", "segment_description")
-    nodes = nodes
     edges = metadata_edges(metadata).where(F.col("category") == category).select(
         F.col("child_segment").alias("segment_id"), F.col("parent_segment").alias("_parent"))
-    edges = edges
 
     held = (
         members.where(F.col("id_type").isin(list(id_types)))

@@ -374,6 +374,19 @@ def prefilter_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.prefilter_memberships(m.src.segment_members, m.bridge)
 
 
+def described_household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every membership with its segment's name, levels and description."""
+    m = Model(spark, data_dir)
+    return seg.describe_segments(m.fact, m.dictionary).select(
+        "household_id", "segment_id", "segment_source", "segment_name", *[f"segment_l{i}" for i in range(1, 6)], "segment_description")
+
+
+def segment_overlap_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do a topic's taxonomy category and its TV and device audiences hold the same households?"""
+    m = Model(spark, data_dir)
+    return aud.segment_overlap_by_source(m.fact, m.dictionary)
+
+
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.segment_sizes(Model(spark, data_dir).fact)
 
