@@ -174,9 +174,14 @@ def campaign_state_match(impressions: DataFrame, bridge: DataFrame, spine: DataF
 
 
 def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: DataFrame,
-                             lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                             lookups: tuple[DataFrame, DataFrame] | None = None,
+                             columns: Sequence[str] = IMPRESSION_COLUMNS) -> DataFrame:
     """Full log row of each resolved transaction, plus household_id.
 
+    ``columns`` are the log columns to return. The pick compares columns only
+    up to the last of them, which gives them the same values, and the wide
+    columns behind it are never read.
+
     The wide rows are shuffled once, by transaction, and joined to the
     narrow winners. Among rows yielding the winner, the smallest
     (campaign_id, event_date, ip_address, device_id, state) with NULLs first
@@ -204,6 +209,7 @@ def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: D
         & F.col("event_date").eqNullSafe(F.col("_wdate"))
     )
     rest = [c for c in IMPRESSION_COLUMNS if c not in ("transaction_id", "delivered_at")]
+    rest = rest[:1 + max((i for i, c in enumerate(rest) if c in columns), default=-1)]
     # One row per transaction by a partially aggregated minimum: rows carrying
     # the winning probe first, then the earliest delivery, then the other
     # columns. Map-side partial aggregation reduces any pile of copies of one
@@ -217,7 +223,7 @@ def resolved_impression_rows(impressions: DataFrame, bridge: DataFrame, spine: D
     return picked.select(
         F.col("_p._hh").alias("household_id"),
         *[F.col("transaction_id") if c == "transaction_id" else F.col(f"_p.{c}").alias(c)
-          for c in IMPRESSION_COLUMNS],
+          for c in IMPRESSION_COLUMNS if c in columns],
     )
 
 
@@ -272,7 +278,7 @@ def conversion_times(conversions: DataFrame, bridge: DataFrame) -> DataFrame:
           .groupBy("ip", "campaign_id").agg(F.min("converted_at").alias("t"))
           .join(ip_edges, "ip").select("household_id", "campaign_id", F.lit(2).alias("prio"), "t"))
     best = p1.unionByName(p2).groupBy("household_id", "campaign_id").agg(
-        F.min(F.struct("prio", "t")).alias("b"))
+        F.min(F.struct("prio", F.col("t").isNull().alias("unknown"), "t")).alias("b"))
     return best.select("household_id", "campaign_id", F.col("b.t").alias("converted_at"))
 
 
@@ -363,13 +369,17 @@ def campaign_reach(impressions: DataFrame, bridge: DataFrame, spine: DataFrame,
 
 def campaign_exposure(impressions: DataFrame, conversions: DataFrame, bridge: DataFrame,
                       spine: DataFrame, conversions_resolved: DataFrame | None = None,
-                      lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                      lookups: tuple[DataFrame, DataFrame] | None = None,
+                      columns: Sequence[str] = EXPOSURE_COLUMNS) -> DataFrame:
     """The exposure table: resolved impressions flagged with conversions.
+
+    A report that needs only some ``columns`` reads only those of the log.
     """
     if conversions_resolved is None:
         conversions_resolved = conversion_resolution(conversions, bridge)
-    return flag_conversions(resolved_impression_rows(impressions, bridge, spine, lookups),
-                            conversions_resolved)
+    log_columns = {"campaign_id", *columns} & set(IMPRESSION_COLUMNS)
+    return flag_conversions(resolved_impression_rows(impressions, bridge, spine, lookups, log_columns),
+                            conversions_resolved, columns)
 
 
 def legacy_coalesce_resolution(impressions: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -86,11 +86,16 @@ def delivery_dates(impressions: DataFrame) -> list[dt.date]:
     return sorted(r.d for r in rows)
 
 
+def delivered_until(impressions: DataFrame, day: dt.date) -> DataFrame:
+    """Rows delivered on or before UTC ``day``; a predicate the Parquet scan can prune on."""
+    end = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    return impressions.where(F.col("delivered_at") < F.lit(end))
+
+
 def delivery_batch(impressions: DataFrame, day: dt.date) -> DataFrame:
-    """Rows delivered on UTC ``day``; a range predicate the Parquet scan can prune on."""
+    """Rows delivered on UTC ``day``."""
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return impressions.where((F.col("delivered_at") >= F.lit(start)) & (F.col("delivered_at") < F.lit(end)))
+    return delivered_until(impressions, day).where(F.col("delivered_at") >= F.lit(start))
 
 
 def target_watermark(spark: SparkSession, target: str):
@@ -125,17 +130,23 @@ def load_batch(spark: SparkSession, batch: DataFrame, day: dt.date, tables: Expo
     else:
         spark.createDataFrame([(day, watermark)], PROGRESS_SCHEMA).write.mode("append").parquet(tables.path("started"))
     kept = sinks.after_watermark(batch, watermark, PARTITION)
-    summary = sinks.merge_upsert(spark, inputs.exposure(kept), tables.target, EXPOSURE_KEYS,
+    merged = _merge_rows(spark, kept, day, watermark, tables, inputs, run_checks)
+    if merged:
+        watermark = max(merged) if watermark is None else max(watermark, max(merged))
+    return watermark
+
+
+def _merge_rows(spark: SparkSession, rows: DataFrame, day: dt.date, watermark, tables: ExposureTables,
+                inputs: _Inputs, run_checks: bool) -> list:
+    """Resolve, flag and merge log rows, check the target and record ``day``; returns the merged dates."""
+    summary = sinks.merge_upsert(spark, inputs.exposure(rows), tables.target, EXPOSURE_KEYS,
                                  PARTITION, tables.path(f"staging-{day.isoformat()}"))
     if run_checks:
         report = qc.exposure_checks(read_exposure(spark, tables.target), inputs.spine_state)
         report.withColumn("delivery_date", F.lit(day)).write.mode("append").parquet(tables.path("checks"))
     spark.createDataFrame([(day, watermark)], PROGRESS_SCHEMA).write.mode("append").parquet(
         tables.path("progress"))
-    merged = summary["delta_partitions"]
-    if merged:
-        watermark = max(merged) if watermark is None else max(watermark, max(merged))
-    return watermark
+    return summary["delta_partitions"]
 
 
 def nightly_exposure_load(spark: SparkSession, src: Sources, work_dir: str,
@@ -161,6 +172,33 @@ def nightly_exposure_load(spark: SparkSession, src: Sources, work_dir: str,
     return tables
 
 
+def lookback_exposure_load(spark: SparkSession, src: Sources, work_dir: str, days: int,
+                           run_checks: bool = True, max_batches: int | None = None) -> ExposureTables:
+    """As the nightly load, but every run reloads the latest ``days`` event dates.
+
+    Rows delivered late are recovered while their event date is in that window.
+    The window follows from the log, not from the target, so a run repeated
+    after a stop merges the same rows again and adds nothing.
+    """
+    tables = ExposureTables(work_dir)
+    if not sinks.path_exists(spark, tables.path("conversions")):
+        prepare_inputs(spark, src, tables)
+    inputs = _Inputs(spark, tables)
+    done = {r.delivery_date for r in _marks(spark, tables, "progress").collect()}
+    # One row per delivery date.
+    newest = dict(src.ad_impressions.groupBy(utc_date(F.col("delivered_at"))).agg(F.max(PARTITION)).collect())
+    last, pending = None, []
+    for day in sorted(newest):
+        last = max(filter(None, (last, newest[day])), default=None)
+        if day not in done and last:
+            pending.append((day, last))
+    for day, last in pending[:max_batches]:
+        rows = delivered_until(src.ad_impressions, day).where(
+            F.col(PARTITION).between(F.lit(last - dt.timedelta(days=days - 1)), F.lit(last)))
+        _merge_rows(spark, rows, day, last, tables, inputs, run_checks)
+    return tables
+
+
 def read_exposure(spark: SparkSession, path: str) -> DataFrame:
     """An exposure table with its declared schema (an empty target reads as no rows)."""
     return spark.read.schema(EXPOSURE).parquet(path).select(*att.EXPOSURE_COLUMNS)

@@ -20,11 +20,13 @@ from kinsight.operators import audiences as aud
 from kinsight.operators import graph
 from kinsight.operators import identity as idn
 from kinsight.operators import models
+from kinsight.operators import outcomes
 from kinsight.operators import profiles as prof
 from kinsight.operators import quality as qc
 from kinsight.operators import reports as rep
 from kinsight.operators import segments as seg
 from kinsight.operators import taxonomy as tax
+from kinsight.plans import conversion_backfill as backfill
 from kinsight.plans import discovery
 from kinsight.plans import exposure_load as expl
 from kinsight.plans import profile_refresh as prof_job
@@ -99,6 +101,16 @@ class Model:
             self.src.ad_impressions, self.src.conversion_events, self.bridge, self.spine_state,
             self.conversions_resolved))
 
+    def exposure_columns(self, *columns: str) -> DataFrame:
+        """Some columns of the exposure table, computed from a log scan as narrow as they allow."""
+        return att.campaign_exposure(self.src.ad_impressions, self.src.conversion_events, self.bridge,
+                                     self.spine_state, self.conversions_resolved, columns=columns)
+
+    @property
+    def impressions_resolved(self) -> DataFrame:
+        return self._get("resolved", lambda: att.impression_resolution(
+            self.src.ad_impressions, self.bridge, self.spine_state))
+
     @property
     def metadata(self) -> DataFrame:
         return self._get("metadata", lambda: tax.taxonomy_metadata(self.src.segment_taxonomy))
@@ -232,8 +244,7 @@ def spine_value_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- attribution --------------------------------------------------------
 
 def impression_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Model(spark, data_dir)
-    return att.impression_resolution(m.src.ad_impressions, m.bridge, m.spine_state)
+    return Model(spark, data_dir).impressions_resolved
 
 
 def campaign_state_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +254,7 @@ def campaign_state_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Model(spark, data_dir)
-    return att.conversion_lag_report(m.exposure, m.src.conversion_events, m.bridge)
+    return att.conversion_lag_report(m.exposure_columns("household_id", "campaign_id", "event_start_time"), m.src.conversion_events, m.bridge)
 
 
 def conversion_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +295,30 @@ def top_shared_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aud.campaign_summary(Model(spark, data_dir).exposure)
+    return aud.campaign_summary(Model(spark, data_dir).exposure_columns(
+        "household_id", "campaign_id", "has_conversion", "revenue"))
+
+
+def campaign_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often households that saw a campaign converted than those that did not."""
+    m = Model(spark, data_dir)
+    return outcomes.campaign_conversion_lift(
+        outcomes.reached_households(m.src.ad_impressions, m.impressions_resolved), m.conversions_resolved,
+        idn.spine_households(m.src.id_links))
+
+
+def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which placement and creative a household saw last before it converted."""
+    m = Model(spark, data_dir)
+    return outcomes.last_touch_attribution(m.src.ad_impressions, m.impressions_resolved,
+                                           att.conversion_times(m.src.conversion_events, m.bridge))
+
+
+def retargeting_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities of households that saw a campaign but have not converted, for the ad server."""
+    m = Model(spark, data_dir)
+    return outcomes.retargeting_export(outcomes.reached_households(m.src.ad_impressions, m.impressions_resolved),
+                                       m.conversions_resolved, m.bridge)
 
 
 def campaign_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,6 +519,29 @@ def late_impression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return expl.lost_rows(spark, Sources(spark, data_dir), _nightly_tables(spark, data_dir))
 
 
+LOOKBACK_DAYS = 7
+
+
+def exposure_lookback_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure table when every nightly run reloads the last seven event dates."""
+    return expl.exposure_rows(spark, expl.lookback_exposure_load(
+        spark, Sources(spark, data_dir), new_work_dir(spark, "exposure-lookback"), LOOKBACK_DAYS))
+
+
+# Conversions from this time on arrive after the exposures were first flagged.
+LATE_CONVERSIONS_FROM = dt.datetime(2026, 6, 16, tzinfo=dt.timezone.utc)
+
+
+def conversion_flag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored exposures flagged again once later conversions are in."""
+    m, work = Model(spark, data_dir), new_work_dir(spark, "conversion-backfill")
+    target = f"{work}/exposure"
+    early = m.src.conversion_events.where(F.col("converted_at") < F.lit(LATE_CONVERSIONS_FROM))
+    backfill.load_flagged(m.src.ad_impressions, m.impressions_resolved, att.conversion_resolution(early, m.bridge), target)
+    return backfill.backfill_flags(spark, target, m.conversions_resolved, work).select(
+        "transaction_id", "household_id", "campaign_id", "has_conversion", "partner_campaign_id", "changed")
+
+
 UPSERT_TARGET_UNTIL = dt.date(2026, 6, 15)
 UPSERT_DELTA_FROM = dt.date(2026, 6, 14)
 
