@@ -2,7 +2,7 @@
 segment and conversion propensity per household and campaign.
 
 Features come from the spine's coded attributes (one-hot encoded) and, for
-propensity, from exposure counts. Training and scoring are distributed Spark
+propensity, from the campaign and exposure counts. Training and scoring are distributed Spark
 ML jobs (logistic regression); nothing is collected to the driver.
 """
 
@@ -33,12 +33,12 @@ def _attribute_frame(spine: DataFrame) -> DataFrame:
         ["household_id"])
 
 
-def _attribute_stages(numeric: list[str]) -> list:
-    idx = [StringIndexer(inputCols=ATTRIBUTES, outputCols=[f"{c}_ix" for c in ATTRIBUTES],
+def _feature_stages(levels: list[str], numeric: list[str]) -> list:
+    idx = [StringIndexer(inputCols=levels, outputCols=[f"{c}_ix" for c in levels],
                          handleInvalid="keep")]
-    enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in ATTRIBUTES],
-                        outputCols=[f"{c}_oh" for c in ATTRIBUTES], handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}_oh" for c in ATTRIBUTES] + numeric, outputCol="features")
+    enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in levels],
+                        outputCols=[f"{c}_oh" for c in levels], handleInvalid="keep")
+    asm = VectorAssembler(inputCols=[f"{c}_oh" for c in levels] + numeric, outputCol="features")
     return [*idx, enc, asm]
 
 
@@ -65,7 +65,7 @@ def lookalike_training_frame(spine: DataFrame, seed_households: DataFrame) -> Da
 
 def fit_lookalike(frame: DataFrame, reg: float = 0.01):
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=30)
-    return Pipeline(stages=[*_attribute_stages([]), lr]).fit(frame)
+    return Pipeline(stages=[*_feature_stages(ATTRIBUTES, []), lr]).fit(frame)
 
 
 def lookalike_audience(spine: DataFrame, seed_households: DataFrame, reg: float = 0.01) -> DataFrame:
@@ -94,7 +94,7 @@ def propensity_frame(exposure: DataFrame, spine: DataFrame) -> DataFrame:
 
 def fit_propensity(frame: DataFrame, reg: float = 0.01):
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=30)
-    stages = _attribute_stages(["log_impressions", "active_days"])
+    stages = _feature_stages(["campaign_id", *ATTRIBUTES], ["log_impressions", "active_days"])
     return Pipeline(stages=[*stages, lr]).fit(frame)
 
 

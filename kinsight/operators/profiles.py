@@ -128,12 +128,6 @@ def household_spine(id_links: DataFrame, profiles: DataFrame,
     return decode_spine(representative_profiles(id_links, profiles), as_of, columns)
 
 
-def spine_part(id_links: DataFrame, profiles: DataFrame, columns: list[str],
-               as_of: dt.date | str | None = None) -> DataFrame:
-    """household_id plus a subset of decoded spine columns."""
-    return household_spine(id_links, profiles, as_of, ["household_id", *columns])
-
-
 def individual_mart(spine: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Individual-grain mart: defaults for unknowns, unit weight, placeholders."""
     homeowner = (F.when(F.col("home_ownership") == "Homeowner", F.lit(1))

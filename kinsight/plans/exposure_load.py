@@ -233,6 +233,12 @@ def final_checks(spark: SparkSession, tables: ExposureTables) -> DataFrame:
                               spark.read.parquet(tables.path("spine_state")))
 
 
+def load_whole_log(spark: SparkSession, src: Sources, tables: ExposureTables, spine: DataFrame | None = None) -> None:
+    """Replace the target with the exposure of the whole log: a first load without batches."""
+    prepare_inputs(spark, src, tables, spine)
+    sinks.replace_table(_Inputs(spark, tables).exposure(src.ad_impressions), tables.target, [PARTITION])
+
+
 def exposure_upsert_example(spark: SparkSession, src: Sources, work_dir: str,
                             target_until: dt.date, delta_from: dt.date) -> DataFrame:
     """Upsert a recomputed slice (events from ``delta_from``) into an exposure table

@@ -5,11 +5,10 @@ per-type taxonomy memberships insert-only (they only grow), then replace the
 unified fact (clustered by segment) and the dictionary, and run the checks.
 
 Weekly: the same, but the four per-type targets are replaced from the current
-feed, so departed memberships disappear. Protected tables (the exposure table
-among them) are never rebuilt here.
+feed, so departed memberships disappear. The exposure table is never touched here.
 
 Tables under the run's folder: ``taxonomy_metadata``, ``device_snapshot``,
-``taxonomy_<type>`` for each identity type, ``household_segments``,
+``taxonomy_<type>`` for each identity type, ``persona_memberships``, ``household_segments``,
 ``segment_dictionary`` and ``checks``.
 """
 
@@ -17,6 +16,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,6 @@ from kinsight.sources import sinks
 from kinsight.sources.tables import Sources
 
 MEMBERSHIP_KEYS = ["household_id", "segment_id"]
-PROTECTED = frozenset({"exposure"})
 
 
 @dataclass
@@ -42,8 +41,8 @@ class SegmentRun:
         return os.path.join(self.work_dir, name)
 
 
-def _per_type_targets(spark: SparkSession, src: Sources, run: SegmentRun, bridge: DataFrame,
-                      metadata: DataFrame, full_refresh: bool) -> DataFrame:
+def refresh_taxonomy_targets(spark: SparkSession, src: Sources, run: SegmentRun, bridge: DataFrame,
+                             metadata: DataFrame, full_refresh: bool = False) -> DataFrame:
     """Merge (or replace) the per-type taxonomy targets; returns their union.
 
     One pass over the feed resolves every type; each type's slice is then
@@ -53,26 +52,26 @@ def _per_type_targets(spark: SparkSession, src: Sources, run: SegmentRun, bridge
     staged = run.path("taxonomy_resolved")
     sinks.replace_table(members, staged)
     members = spark.read.parquet(staged)
-    parts = []
     for id_type in idn.BRIDGE_TYPES:
         delta = members.where(F.col("id_type") == id_type).select(
             "household_id", "segment_id", "segment_source")
-        target = run.path(f"taxonomy_{id_type}")
-        sinks.refresh_table(spark, delta, target, MEMBERSHIP_KEYS, full=full_refresh,
-                            protected=f"taxonomy_{id_type}" in PROTECTED)
-        parts.append(spark.read.parquet(target).withColumn("id_type", F.lit(id_type)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        sinks.refresh_table(spark, delta, run.path(f"taxonomy_{id_type}"), MEMBERSHIP_KEYS, full=full_refresh)
+    return taxonomy_rows(spark, run)
+
+
+def taxonomy_rows(spark: SparkSession, run: SegmentRun) -> DataFrame:
+    """The rows of all per-type targets."""
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(run.path(f"taxonomy_{t}")).select(
+            "household_id", "segment_id", F.lit(t).alias("id_type"), "segment_source") for t in idn.BRIDGE_TYPES])
 
 
 def segment_refresh(spark: SparkSession, src: Sources, work_dir: str, full_refresh: bool = False,
-                    fail_on_error: bool = False) -> SegmentRun:
+                    fail_on_error: bool = False, bridge: DataFrame | None = None) -> SegmentRun:
     """One nightly (or, with ``full_refresh``, weekly) segment build.
 
-    Only the tables listed in this module's docstring are written; the
-    protected tables (``PROTECTED``) are never rebuilt by either mode.
+    Pass the stored ``bridge`` where there is one; else the run stores its own,
+    because three joins read it.
     """
     run = SegmentRun(work_dir)
     sinks.replace_table(tax.taxonomy_metadata(src.segment_taxonomy), run.path("taxonomy_metadata"))
@@ -81,14 +80,17 @@ def segment_refresh(spark: SparkSession, src: Sources, work_dir: str, full_refre
     snapshot = spark.read.parquet(run.path("device_snapshot"))
     sinks.replace_table(qc.device_snapshot_checks(snapshot), run.path("device_snapshot_checks"))
 
-    bridge = idn.identity_bridge(src.id_links)
-    taxonomy_part = _per_type_targets(spark, src, run, bridge, metadata, full_refresh)
+    if bridge is None:
+        sinks.write_clustered(idn.identity_bridge(src.id_links), run.path("bridge"), ["identity", "household_id"])
+        bridge = spark.read.parquet(run.path("bridge"))
+    taxonomy_part = refresh_taxonomy_targets(spark, src, run, bridge, metadata, full_refresh)
     rep = prof.representative_profiles(src.id_links, src.consumer_profiles)
+    sinks.replace_table(seg.persona_memberships(rep, src.persona_codes), run.path("persona_memberships"))
     fact = seg.household_segments(
         taxonomy_part,
         seg.ip_memberships(src.tv_segments, bridge),
         seg.device_memberships(snapshot, bridge),
-        seg.persona_memberships(rep, src.persona_codes),
+        spark.read.parquet(run.path("persona_memberships")),
     )
     sinks.write_clustered(fact, run.path("household_segments"), ["segment_id", "household_id"])
     sinks.replace_table(seg.segment_dictionary(metadata, src.tv_segments, snapshot, src.persona_codes),

@@ -29,6 +29,7 @@ from kinsight.operators import taxonomy as tax
 from kinsight.plans import conversion_backfill as backfill
 from kinsight.plans import discovery
 from kinsight.plans import exposure_load as expl
+from kinsight.plans import full_build as full_job
 from kinsight.plans import profile_refresh as prof_job
 from kinsight.plans import quality_report as qr_job
 from kinsight.plans import segment_refresh as seg_job
@@ -361,7 +362,10 @@ def taxonomy_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxonomy_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).taxonomy_members
+    """Memberships merged into one stored target for each identity type."""
+    m = Model(spark, data_dir)
+    run = seg_job.SegmentRun(new_work_dir(spark, "taxonomy-memberships"))
+    return seg_job.refresh_taxonomy_targets(spark, m.src, run, m.bridge, m.metadata)
 
 
 def ip_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,7 +572,7 @@ def monthly_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _segment_run(spark: SparkSession, data_dir: str):
     return _job_run(spark, data_dir, "nightly-segments", lambda work: seg_job.segment_refresh(
-        spark, Sources(spark, data_dir), work))
+        spark, Sources(spark, data_dir), work, bridge=Model(spark, data_dir).bridge))
 
 
 def nightly_segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -577,7 +581,8 @@ def nightly_segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_segment_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run = seg_job.segment_refresh(spark, Sources(spark, data_dir),
-                                  new_work_dir(spark, "weekly-segments"), full_refresh=True)
+                                  new_work_dir(spark, "weekly-segments"), full_refresh=True,
+                                  bridge=Model(spark, data_dir).bridge)
     return seg_job.fact_rows(spark, run)
 
 
@@ -596,6 +601,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         new_work_dir(spark, "quality-report"), run_date(), skip_expensive=False, fail_on_error=False)
 
 
+def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and failed checks of every table of a first deployment."""
+    return full_job.full_build(spark, Sources(spark, data_dir), new_work_dir(spark, "full-build"), run_date())
+
+
 # --- graph and models ---------------------------------------------------
 
 def household_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:

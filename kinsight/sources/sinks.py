@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kinsight.sources.descriptions import COLUMN_DOCS
+
 
 class DuplicateKeyError(ValueError):
     """A delta holds a merge key more than once."""
@@ -42,13 +44,9 @@ def remove_staging(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Full rebuild: rows gone from the source disappear from the table."""
-    w = df.write.mode("overwrite")
+    w = document_columns(df, COLUMN_DOCS).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -64,7 +62,7 @@ def write_clustered(df: DataFrame, path: str, cols: Sequence[str], partitions: i
     ``partitions`` the session's shuffle partition count applies.
     """
     ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    ranged.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    document_columns(ranged.sortWithinPartitions(*cols), COLUMN_DOCS).write.mode("overwrite").parquet(path)
 
 
 def publish_view(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -78,10 +76,7 @@ def publish_view(spark: SparkSession, path: str, name: str, columns: Sequence[st
 
 def document_columns(df: DataFrame, docs: Mapping[str, str]) -> DataFrame:
     """Attach descriptions as column metadata; Parquet keeps them in its footer."""
-    for col, text in docs.items():
-        if col in df.columns:
-            df = df.withMetadata(col, {"comment": text})
-    return df
+    return df.select(*[F.col(c).alias(c, metadata={"comment": docs[c]}) if c in docs else F.col(c) for c in df.columns])
 
 
 def align_to_target(delta: DataFrame, schema: T.StructType) -> DataFrame:
@@ -89,13 +84,6 @@ def align_to_target(delta: DataFrame, schema: T.StructType) -> DataFrame:
     return delta.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def assert_unique_keys(delta: DataFrame, keys: Sequence[str]) -> None:
-    """Reject a delta holding a merge key twice."""
-    dup = delta.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    if not dup.isEmpty():
-        raise DuplicateKeyError(f"delta holds a key of {list(keys)} more than once")
-
-
 def _profile_delta(delta: DataFrame, keys: Sequence[str], partition_col: str) -> list:
     """One pass: reject repeated keys and return the delta's partition values.
 
