@@ -35,7 +35,9 @@ from kinsight.plans import quality_report as qr_job
 from kinsight.plans import segment_refresh as seg_job
 from kinsight.plans import stored_tables as stored
 from kinsight.session import input_state, new_work_dir
-from kinsight.sources.tables import Sources
+from kinsight.sources.tables import Sources, table_path
+from kinsight.streaming import exposure_stream
+from kinsight.streaming import impression_dedup as stream_dedup
 
 # Parameters of the standard run.
 LEAF_CATEGORY = "Retail Shopping"
@@ -546,6 +548,24 @@ def conversion_flag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_id", "household_id", "campaign_id", "has_conversion", "partner_campaign_id", "changed")
 
 
+def _impression_files(data_dir: str) -> str:
+    """A pattern for the log's files: a stream can read one lone file only by a pattern."""
+    return table_path(data_dir, "ad_impression[s]")
+
+
+def impression_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First delivered copy of each transaction, read as a stream of files."""
+    work = new_work_dir(spark, "impression-stream")
+    return stream_dedup.impression_stream_dedup(
+        spark, _impression_files(data_dir), f"{work}/first-copies", f"{work}/checkpoint")
+
+
+def exposure_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure table, fed by a stream of impression files."""
+    return exposure_stream.exposure_stream_load(
+        spark, Sources(spark, data_dir), _impression_files(data_dir), new_work_dir(spark, "exposure-stream"))
+
+
 UPSERT_TARGET_UNTIL = dt.date(2026, 6, 15)
 UPSERT_DELTA_FROM = dt.date(2026, 6, 14)
 

@@ -2,45 +2,49 @@
 
 Each micro-batch is resolved against the stored bridge, lookups and resolved
 conversions (built once per target) and upserted into the date-partitioned
-exposure table on (transaction_id, household_id). Upserts are idempotent, so
-a micro-batch replayed after a stop rewrites the same rows; the checkpoint
-records the consumed files. Unlike the nightly batch load there is no
-watermark cut-off: a late file is merged when it arrives.
+exposure table by transaction. A stored row is a full log row, so a batch is
+resolved together with the stored rows of its transactions: the best copy seen
+so far wins, and the table is the same however the files fall into batches.
+Upserts are idempotent, so a micro-batch replayed after a stop rewrites the
+same rows; the checkpoint records the consumed files. Unlike the nightly batch
+load there is no watermark cut-off: a late file is merged when it arrives.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from kinsight.plans import exposure_load as expl
 from kinsight.sources import sinks
-from kinsight.sources.tables import AD_IMPRESSIONS, Sources
+from kinsight.sources.tables import AD_IMPRESSIONS, IMPRESSION_COLUMNS, Sources
+from kinsight.streaming.impression_dedup import file_limit
 
 
 def _merge_batch(tables: expl.ExposureTables):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         inputs = expl._Inputs(spark, tables)
-        delta = inputs.exposure(batch)
-        # A transaction seen twice in one micro-batch keeps its latest delivery.
-        w = Window.partitionBy(*expl.EXPOSURE_KEYS).orderBy(F.col("delivered_at").desc())
-        delta = delta.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        sinks.merge_upsert(spark, delta, tables.target, expl.EXPOSURE_KEYS, expl.PARTITION,
+        rows = batch.select(*IMPRESSION_COLUMNS)
+        if sinks.path_exists(spark, tables.target):
+            stored = expl.read_exposure(spark, tables.target).select(*IMPRESSION_COLUMNS)
+            rows = rows.unionByName(stored.join(batch.select("transaction_id"), "transaction_id", "left_semi"))
+        sinks.merge_upsert(spark, inputs.exposure(rows), tables.target, ["transaction_id"], expl.PARTITION,
                            tables.path(f"staging-{batch_id}"))
     return process
 
 
 def exposure_stream_load(spark: SparkSession, src: Sources, source_dir: str, work_dir: str,
-                         files_per_trigger: int = 1) -> DataFrame:
-    """Process every impression file now in ``source_dir``; return the exposure table."""
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Process every impression file now in ``source_dir``; return the exposure table.
+
+    All new files form one micro-batch unless ``files_per_trigger`` bounds it.
+    """
     tables = expl.ExposureTables(work_dir)
     if not sinks.path_exists(spark, tables.path("conversions")):
         expl.prepare_inputs(spark, src, tables)
-    stream = (spark.readStream.schema(AD_IMPRESSIONS)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    stream = spark.readStream.schema(AD_IMPRESSIONS).options(**file_limit(files_per_trigger)).parquet(source_dir)
     query = (stream.writeStream.foreachBatch(_merge_batch(tables))
              .option("checkpointLocation", os.path.join(work_dir, "stream-checkpoint"))
              .trigger(availableNow=True).start())

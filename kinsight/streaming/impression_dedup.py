@@ -28,6 +28,9 @@ def first_copies(rows: DataFrame) -> DataFrame:
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
 
 
+def file_limit(files_per_trigger: int | None) -> dict[str, int]:
+    """Options of a file stream that takes at most so many files in a micro-batch."""
+    return {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
 
 
 def _dedupe_batch(sink: str, work_dir: str):
@@ -49,10 +52,12 @@ def _dedupe_batch(sink: str, work_dir: str):
 
 
 def impression_stream_dedup(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                            files_per_trigger: int = 1) -> DataFrame:
-    """Run the stream over every file now in ``source_dir``; return the sink's rows."""
-    stream = (spark.readStream.schema(AD_IMPRESSIONS)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+                            files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream over every file now in ``source_dir``; return the sink's rows.
+
+    All new files form one micro-batch unless ``files_per_trigger`` bounds it.
+    """
+    stream = spark.readStream.schema(AD_IMPRESSIONS).options(**file_limit(files_per_trigger)).parquet(source_dir)
     query = (stream.writeStream.foreachBatch(_dedupe_batch(sink, checkpoint + "-staging"))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
