@@ -38,6 +38,7 @@ PASSES = 30  # over the toxic texts in a round, at most: few texts are soon lear
 PRIOR_TEXTS = 4  # texts by which a word's leaning is held back
 LEAST_TEXTS = 3  # texts that must hold a word for it to get a vector
 REMEMBERED = 300_000  # words that a worker remembers
+NOTHING_LEARNT = -30.0  # log-odds of every text where the labels don't tell toxic from clean
 _PUNCTUATION = bytes.maketrans(b".,;:!?\"'()[]", b" " * 12)
 
 
@@ -214,12 +215,16 @@ def worst(network: Network, vectors: np.ndarray, ids: np.ndarray, lengths: np.nd
 
 
 def fit(texts: list[str], labels: list[int], seed: int = 3) -> Network:
-    """Train on labelled texts; a fifth of them only calibrates."""
+    """Train on labelled texts; a fifth of them only calibrates.
+
+    Without texts of both classes there is nothing to tell toxic texts by, and
+    every text scores next to 0.
+    """
     network, rng = Network.fresh(), np.random.default_rng(seed)
     labels = np.array(labels, dtype=np.float32)
     if len(set(labels.tolist())) < 2:
         network.weights["out"][:] = 0
-        network.shift = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        network.shift = NOTHING_LEARNT
         return network
     known: dict[bytes, int] = {}
     split = [np.array([known.setdefault(w, len(known)) for w in split_words(t)], dtype=np.int64) for t in texts]
@@ -243,8 +248,10 @@ def fit(texts: list[str], labels: list[int], seed: int = 3) -> Network:
     typical = np.append(by_word[rows] + np.maximum.reduceat(by_char[chars], starts) + by_head[heads].max(axis=1), -99)
     first, text = windows(lengths)
     ends = np.cumsum(lengths)[text]
-    at, there = window_words(first, ends)
-    scores = typical[np.where(there, np.append(ids, 0)[at], len(words))].max(axis=0)
+    scores, filled = np.empty(len(first)), np.append(ids, 0)
+    for a in range(0, len(first), 2048):
+        at, there = window_words(first[a:a + 2048], ends[a:a + 2048])
+        scores[a:a + 2048] = typical[np.where(there, filled[at], len(words))].max(axis=0)
 
     for part in range(ROUNDS):
         order = np.lexsort((-scores, text))

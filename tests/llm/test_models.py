@@ -1,8 +1,11 @@
 """The two text classifiers: gradients, held-out accuracy, odd rows."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kinsight.llm import quality_model, toxicity
+from kinsight.llm.labelled import labelled_sample
 
 
 def made_up(n, seed):
@@ -53,6 +56,30 @@ def test_toxicity_held_out(spark, odd_docs, no_docs):
     assert toxicity.scored(no_docs, network).count() == 0
 
 
+def test_long_texts_are_learnt_from(spark):
+    rows = [(i, " ".join([text] * 2 + ["ba de fi go"] * 2000), toxic) for i, text, toxic in made_up(240, 4)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").repartition(8)
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    scores = {r.id: r.score for r in toxicity.scored(docs, toxicity.fitted(docs, labels.where("doc_id < 180"))).collect()}
+    assert np.mean([(scores[i] >= 0.3) == bool(toxic) for i, _, toxic in rows[180:]]) > 0.9
+
+
+def test_samples_are_bounded_by_total_text(spark):
+    docs = spark.createDataFrame([(i, "x" * (5000 if i == 7 else 100)) for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    size = {r.label: (r.n, r.chars) for r in labelled_sample(docs, labels, "toxic", 15, max_chars=1000).groupBy("label").agg(
+        F.count("id").alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
+    assert size[0] == (10, 1000) and 1000 <= size[1][1] < 2000
+    assert labelled_sample(docs, labels, "toxic", 15).count() == 30
+
+
+def test_no_document_is_toxic_without_two_classes(spark, odd_docs, tmp_path):
+    for name, rows in (("none", []), ("toxic", [(1, 1), (7, 1)])):
+        spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        kept = corpus_pipeline.drop_toxic(spark, odd_docs, str(tmp_path / name))
+        assert kept.count() == odd_docs.count(), name
+
+
 def test_quality_held_out(spark, odd_docs, no_docs):
     rows = [(i, t.replace(" ", "### ") if i % 3 == 0 else t, 1 - bad) for i, t, bad in made_up(900, 2)]
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
