@@ -28,12 +28,17 @@ KNOWN = [
 # A cheap test for texts that can have a match long enough.
 HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}"}
 RANDOM = "random"
-# Whole tokens of 20 or more characters that have a digit and a letter.
-CANDIDATE = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[0-9+/]*+[A-Za-z])[A-Za-z0-9+/]{20,}+={0,2}")
+# Whole tokens of 20 or more characters that have a digit and a letter: of the usual base64 alphabet, and those of the
+# URL-safe one that have a character of its own. One of the first kind may be a part of one of the second.
+CANDIDATES = [
+    r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[0-9+/]*+[A-Za-z])[A-Za-z0-9+/]{20,}+={0,2}",
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])(?=[A-Za-z0-9]*+[_-])[A-Za-z0-9_-]{20,}+={0,2}",
+]
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = [
     (r"^[0-9a-f]+$", DIGITS + "abcdef"), (r"^[0-9A-F]+$", DIGITS + "ABCDEF"), (r"^[0-9a-z]+$", DIGITS + LOWER),
-    (r"^[0-9A-Z]+$", UPPER + DIGITS), (r"^[0-9A-Za-z]+$", UPPER + LOWER + DIGITS), ("", UPPER + LOWER + DIGITS + "+/"),
+    (r"^[0-9A-Z]+$", UPPER + DIGITS), (r"^[0-9A-Za-z]+$", UPPER + LOWER + DIGITS), (r"[_-]", UPPER + LOWER + DIGITS + "-_"),
+    ("", UPPER + LOWER + DIGITS + "+/"),
 ]
 # Share of truly random tokens among those dismissed, at most.
 FALSE_DISMISSALS = 0.05
@@ -123,14 +128,14 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """id, base and spans of every document: arrays of (start, rank, end, text) in order.
 
     ``base`` has the known formats, ``spans`` also random tokens that overlap
-    none of them; rank counts kinds in the order of KNOWN, then RANDOM. NULL
+    none of them, each as a whole; rank counts kinds in the order of KNOWN, then RANDOM. NULL
     texts are empty and have no spans. Repeated rows keep a row each. The id may
     be a struct of all columns.
     """
     text, none = F.coalesce(F.col(text_col), F.lit("")), F.array().cast(SPANS)
     found = [F.when(text.rlike(HINTS[kind]), matches(text, pattern, group, least, rank)).otherwise(none)
              for rank, (kind, pattern, group, least) in enumerate(KNOWN)]
-    tokens = F.when(text.rlike(CANDIDATE), matches(text, CANDIDATE, 0, 20, len(KNOWN))).otherwise(none)
+    tokens = F.concat(*[F.when(text.rlike(c), matches(text, c, 0, 20, len(KNOWN))).otherwise(none) for c in CANDIDATES])
     first = docs.select(F.col(id_col).alias("id"), F.array_sort(F.concat(*found)).alias("base"), tokens.alias("tokens"))
     free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     first = stored(first.withColumn("tokens", free), "secret-candidates")
@@ -144,6 +149,10 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     held = first.where(F.size("tokens") > 0).select("id", "base", "tokens", row.alias("row"))
     hits = held.select("row", F.explode("tokens").alias("t")).join(random, F.col("t.text") == F.col("token")).groupBy("row").agg(
         F.collect_list("t").alias("more"))
+    # A part of a random token is not reported beside the whole.
+    wider = F.filter("more", lambda t: t["text"].rlike("[_-]"))
+    hits = hits.withColumn("wider", wider).withColumn("more", F.filter("more", lambda t: ~F.exists("wider", lambda w: (
+        (w["start"] <= t["start"]) & (t["end"] <= w["end"]) & (w["text"] != t["text"])))))
     more = held.join(hits, "row", "left").withColumn("spans", F.array_sort(F.concat("base", F.coalesce("more", none))))
     columns = ["id", "base", "spans"]
     return first.where(F.size("tokens") == 0).withColumn("spans", F.col("base")).select(*columns).union(more.select(*columns))

@@ -74,6 +74,20 @@ def test_random_tokens_are_told_from_regular_ones(spark):
     assert len(found & set(range(40))) >= 37 and not found & set(range(40, 50))
 
 
+def test_url_safe_tokens_are_masked_whole(spark):
+    # Made-up tokens of the URL-safe base64 alphabet, and slugs, names and ids joined by hyphens or underscores.
+    rng = Random(5)
+    tokens = ["".join(rng.choices(ascii_letters + digits + "-_", k=k)) for k in (24, 32, 43, 86) for _ in range(50)]
+    tokens = [t for t in tokens if re.search("[0-9]", t) and re.search("[-_]", t)]
+    slugs = ["10-ways-to-cook-rice-without-a-pot", "the-best-hiking-trails-of-2023-for-beginners", "test_that_user_2_can_log_in_again",
+             "550e8400-e29b-41d4-a716-446655440000", "2024-01-31-release-notes-for-version-3", "Annual-Report-2021-Final-Version"]
+    docs = spark.createDataFrame(list(enumerate(f"see {t} there" for t in tokens + slugs)), "doc_id int, text string")
+    masked = {r.doc_id: r.text for r in secrets.without_secrets(docs).collect()}
+    whole = sum(masked[i] == "see [SECRET] there" for i in range(len(tokens)))
+    assert whole >= 0.9 * len(tokens)
+    assert [masked[len(tokens) + i] for i in range(len(slugs))] == [f"see {s} there" for s in slugs]
+
+
 def test_masked_secrets(odd_docs):
     masked = secrets.without_secrets(odd_docs)
     assert masked.columns == odd_docs.columns and masked.count() == odd_docs.count()
