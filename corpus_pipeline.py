@@ -40,7 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.packed_digests(docs, os.environ["TOKENIZER_DIR"]).withColumnRenamed("id", "doc_id")
+    """The token ids of every document with their places; ``packing.sequences`` joins them."""
+    return packing.packed_documents(docs, os.environ["TOKENIZER_DIR"]).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kinsight.llm import packing, token_counts
 
 
@@ -24,6 +25,16 @@ def test_pieces_and_sequences(odd_docs, no_docs, tokenizer_dir):
     assert packing.packed_documents(no_docs, tokenizer_dir).count() == 0
 
 
+def test_corpus_sequences_hold_the_texts(spark, odd_docs, tokenizer_dir):
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    docs = odd_docs.where("doc_id in (1, 7, 9)")
+    packed = packing.sequences(corpus_pipeline.pack(spark, docs, "")).collect()
+    ids = [i for r in packed for i in np.frombuffer(r.ids, dtype="<u4").tolist()]
+    expected = [tokenizer.encode(r.text, add_special_tokens=False).ids + [0] for r in docs.collect()]
+    assert len(ids) == sum(map(len, expected))
+    assert all(str(e)[1:-1] in str(ids) for e in expected)
+
+
 def test_plan_is_best_fit_and_complete():
     rng = np.random.default_rng(8)
     lengths = rng.integers(1, 101, 5000)
