@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsight.llm import mixing, nearest, packing, quality_model, quality_rules, repeated_passages, secrets, simhash, toxicity
+from kinsight.llm import (
+    language, mixing, nearest, packing, quality_model, quality_rules, repeated_passages, secrets, simhash, toxicity,
+)
 from kinsight.llm.common import documents
 
 
@@ -76,3 +78,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document is, learnt from four fifths of the labels."""
     docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
     return _predicted(quality_model.scored(docs, labels.where(remainder(5) != 0)), remainder(5) == 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from four fifths of those that name theirs."""
+    docs = documents(spark, data_dir)
+    found = language.identified(docs, language.learnt(docs.where(remainder(5) != 0)))
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", (remainder(5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), "score")
