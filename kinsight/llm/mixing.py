@@ -84,11 +84,11 @@ def _boundary(histogram: DataFrame, budgets: DataFrame) -> DataFrame:
         "h.source", "bucket", "words", (F.col("rest") - F.col("upto") + F.col("words")).alias("rest"))
 
 
-def mix(docs: DataFrame, thresholds: DataFrame, where: Column, source_col: str = "source") -> DataFrame:
+def mix(docs: DataFrame, thresholds: DataFrame, where: Column) -> DataFrame:
     """``docs`` as ``doc``, the matching row of ``thresholds`` as ``mix``, and ``copies`` to take of each row."""
     copies = F.col("mix.repeats") + (where < F.col("mix.threshold")).cast("long")
     return docs.alias("doc").join(
-        thresholds.alias("mix"), F.col(f"doc.{source_col}").eqNullSafe(F.col("mix.source"))).withColumn("copies", copies)
+        thresholds.alias("mix"), F.col("doc.source").eqNullSafe(F.col("mix.source"))).withColumn("copies", copies)
 
 
 def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -111,11 +111,11 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
 
 def mixed_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", key_cols: Sequence[str] = ("doc_id",),
                     weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
-    """The mixed corpus: rows of ``docs`` with their columns, each as often as the mix takes it."""
+    """The mixed corpus: rows of ``docs`` with all their columns, each as often as the mix takes it."""
     at = [F.col(f"`{c}`") for c in key_cols] + [F.col(text_col)]
     sized = stored(docs.select(
         F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), place(*at).alias("place")), "mix-sizes")
     thresholds = stored(source_thresholds(sized, weights, max_repeats), "mix-thresholds")
-    here = place(*[F.col(f"doc.`{c}`") for c in (*key_cols, text_col)])
-    taken = mix(docs, thresholds, here, source_col).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("doc.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), place(*at).alias("place"))
+    taken = mix(rows, thresholds, F.col("doc.place")).where("copies > 0")
+    return taken.select("doc.row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")

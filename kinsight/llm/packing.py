@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinsight.llm.common import stored
-from kinsight.llm.tokens import text_encoder
+from kinsight.llm.tokens import TextEncoder
 
 SLICE_ROWS = 256
 
@@ -32,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encoded(batches):
-        encoder = text_encoder(tokenizer_dir)
+        encoder = TextEncoder(tokenizer_dir)
         for whole in batches:
             for at in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(at, SLICE_ROWS)

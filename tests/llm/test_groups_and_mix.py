@@ -98,3 +98,12 @@ def test_nearest_vectors(spark):
         assert np.allclose([r.score for r in own], scores[[r.id for r in own]])
     assert hits >= 0.9 * 600
     assert nearest.nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_mixed_documents_keep_clashing_columns(odd_docs):
+    names = ["copy", "copies", "doc", "mix", "threshold", "row", "place"]
+    docs = odd_docs.withColumns({n: F.concat(F.lit(n), F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))) for n in names})
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    originals = {tuple(r) for r in docs.collect()}
+    assert {tuple(r) for r in mixed.collect()} <= originals

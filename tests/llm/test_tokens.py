@@ -1,11 +1,14 @@
 """Token files and packing: exact round trips."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kinsight.llm import packing, token_counts
+from kinsight.llm.tokens import TextEncoder
 
 
 def test_pieces_and_sequences(odd_docs, no_docs, tokenizer_dir):
@@ -60,3 +63,16 @@ def test_documents_across_blocks(spark, tmp_path):
     rows = sorted((r.file, r.document, r.start, r.n_tokens, r.ended) for r in got.withColumn("file", F.substring_index("path", "/", -1)).collect())
     assert rows == [("a", 0, 0, 2, True), ("a", 1, 3, 0, True), ("a", 2, 4, 100, True), ("a", 3, 105, 1, True),
                     ("b", 0, 0, 0, True), ("b", 1, 1, 2, False), ("c", 0, 0, 20, False)]
+
+
+def test_encoder_equals_the_tokenizer(tokenizer_dir):
+    # Texts made up for this test, rich in white space that tokens may span.
+    parts = [" ", " ", "  ", "\u00a0", "\u00a0", "\u2003", "\u3000", "\t", "\n", "\r\n", "\x1c", "\x85", "\u200b", "a", "Bc", "don't",
+             "'s", "12", "\u00e9", "\u00df", "!", "...", "the", "\u65e5\u672c", "_", "<|endoftext|>"]
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    tokenizer, encoder = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), TextEncoder(tokenizer_dir)
+    expected = [t.ids for t in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [i.tolist() for at in range(0, len(texts), 500) for i in encoder.encode(texts[at:at + 500])] == expected
+    alone = TextEncoder(tokenizer_dir)
+    assert [alone.encode([t])[0].tolist() for t in texts[:3000]] == expected[:3000]
