@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinsight.llm.common import stored
+
 GRAM = 3
 BUCKETS = 1 << 14
-# Trusted documents that the target counts come from, at most.
-TRUSTED_ROWS = 20_000
 # Least mean log ratio of a kept document, in nats per n-gram.
 MIN_RATIO = -0.5
 SYMBOLS = b"#*$%&|<>"
@@ -38,7 +38,7 @@ def gram_counts(docs: DataFrame, trusted_ids: DataFrame, id_col: str, text_col:
     """bucket, corpus, trusted: n-grams of all documents and of the trusted ones."""
     marks = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("id"), F.lit(True).alias("trusted"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(
-        F.broadcast(marks), "id", "left").select("text", "trusted")
+        marks, "id", "left").select("text", "trusted")
 
     def counted(batches):
         sums = np.zeros((2, BUCKETS), dtype=np.int64)
@@ -95,16 +95,16 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text
            min_ratio: float = MIN_RATIO) -> DataFrame:
     """id, the base measures, base_failed, kept, ratio of every document.
 
-    ``trusted_ids`` has the ids of trusted documents in its first column; up to
-    TRUSTED_ROWS of them, chosen by hash, give the target counts. The corpus
-    counts cover all documents. Base rules drop texts of under 50 words and
+    ``trusted_ids`` has the ids of trusted documents in its first column; all
+    of them give the target counts, and all documents the corpus counts. Base rules drop texts of under 50 words and
     those more than half of whose words lie in repeated 3-word windows, so NULL
     and empty texts are dropped. Repeated rows are judged alike. Without
     trusted documents only the base rules decide.
     """
     first = F.col(trusted_ids.columns[0])
-    sample = trusted_ids.where(first.isNotNull()).select(first).distinct().orderBy(F.xxhash64(first), first).limit(TRUSTED_ROWS)
-    ratios = log_ratios(gram_counts(docs, sample, id_col, text_col))
+    # Stored, so that Spark knows their size when it picks the join.
+    trusted = stored(trusted_ids.where(first.isNotNull()).select(first).distinct(), "trusted-ids")
+    ratios = log_ratios(gram_counts(docs, trusted, id_col, text_col))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"]
 
