@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kinsight.session import input_state
 from kinsight.sources.descriptions import COLUMN_DOCS
 
 
@@ -118,30 +119,75 @@ def _partition_literal(value) -> str:
     return value.isoformat() if hasattr(value, "isoformat") else str(value)
 
 
+class KeyIndex:
+    """Which partitions of a table may hold a merge key, stored beside the table.
+
+    One narrow row, a hash of the key and the partition, for each key ever
+    merged. Rows are only added, so the index may name a partition that a key
+    has left, but it never misses one. ``marks`` lists the states of the
+    table's files that the index covers: after a write by anything else, or a
+    merge that stopped half-way, the next look-up first adds the table's keys.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, keys: Sequence[str], partition_col: str):
+        self.spark, self.target, self.keys, self.partition_col = spark, target, list(keys), partition_col
+        folder = f"{target.rstrip('/')}-keys-{'-'.join(keys)}"
+        self.rows, self.marks = f"{folder}/rows", f"{folder}/marks"
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.xxhash64(*self.keys).alias("key"), *[c for c in rows.columns if c == self.partition_col])
+
+    def add(self, rows: DataFrame) -> None:
+        self._hashed(rows).distinct().write.mode("append").parquet(self.rows)
+
+    def mark(self) -> None:
+        """Record that the index covers the table as it is now."""
+        state = str(input_state(self.spark, self.target))
+        self.spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("append").parquet(self.marks)
+
+    def partitions(self, delta_keys: DataFrame) -> list:
+        """Partition values that may hold one of the keys; at most as many as the table has."""
+        covered = path_exists(self.spark, self.marks) and self.spark.read.schema("state string").parquet(self.marks).where(
+            F.col("state") == str(input_state(self.spark, self.target))).count()
+        if not covered:
+            self.add(self.spark.read.parquet(self.target).select(*self.keys, self.partition_col))
+            self.mark()
+        found = self.spark.read.parquet(self.rows).join(self._hashed(delta_keys.select(*self.keys)), "key", "left_semi")
+        return [r[0] for r in found.select(self.partition_col).distinct().collect()]
+
+    def stored_rows(self, table: DataFrame, delta_keys: DataFrame) -> DataFrame:
+        """Rows of ``table`` with one of the keys, read from the partitions that may hold them."""
+        return table.where(F.col(self.partition_col).isin(self.partitions(delta_keys))).join(
+            delta_keys.select(*self.keys), self.keys, "left_semi")
+
+
 def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Sequence[str],
                  partition_col: str, work_dir: str) -> dict:
     """Replace matched rows, insert the rest, never delete.
 
     The date is not part of the key, so a key may move between partitions;
     every partition holding an old copy of a delta key is rewritten, and a
-    partition the merge leaves empty is overwritten with no rows. Returns a
-    summary with the touched partitions.
+    partition the merge leaves empty is overwritten with no rows. A stored
+    ``KeyIndex`` tells which partitions these are, so the merge reads no
+    others. Returns a summary with the touched partitions.
     """
+    index = KeyIndex(spark, target, keys, partition_col)
     staged_delta = os.path.join(work_dir, "delta")
     delta.write.mode("overwrite").parquet(staged_delta)
     delta = spark.read.parquet(staged_delta)
     delta_parts = _profile_delta(delta, keys, partition_col)
 
     if not path_exists(spark, target):
+        index.add(delta)
         delta.write.partitionBy(partition_col).parquet(target)
+        index.mark()
         remove_staging(spark, staged_delta)
         return {"touched": delta_parts, "emptied": [], "delta_partitions": delta_parts}
 
     current = spark.read.schema(delta.schema).parquet(target)
     delta_keys = delta.select(*keys)
-    moved_from = current.join(delta_keys, list(keys), "left_semi").select(partition_col).distinct()
     # Touched partitions number at most the distinct partition values (dates).
-    touched = sorted(set(delta_parts) | {r[0] for r in moved_from.collect()})
+    touched = sorted(set(delta_parts) | set(index.partitions(delta_keys)))
     if not touched:
         remove_staging(spark, staged_delta)
         return {"touched": [], "emptied": [], "delta_partitions": delta_parts}
@@ -149,6 +195,7 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Seque
     staged = os.path.join(work_dir, "merged")
     kept.unionByName(delta).write.mode("overwrite").partitionBy(partition_col).parquet(staged)
     merged = spark.read.schema(delta.schema).parquet(staged).select(*current.columns)
+    index.add(delta)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
     present = _listed_partitions(spark, staged, partition_col)
@@ -158,6 +205,7 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Seque
         for p in emptied:
             empty.write.mode("overwrite").parquet(
                 os.path.join(target, f"{partition_col}={_partition_literal(p)}"))
+    index.mark()
     remove_staging(spark, staged)
     remove_staging(spark, staged_delta)
     return {"touched": touched, "emptied": emptied, "delta_partitions": delta_parts}

@@ -3,8 +3,8 @@
 Each micro-batch is resolved against the stored bridge, lookups and resolved
 conversions (built once per target) and upserted into the date-partitioned
 exposure table by transaction. A stored row is a full log row, so a batch is
-resolved together with the stored rows of its transactions: the best copy seen
-so far wins, and the table is the same however the files fall into batches.
+resolved together with the stored rows of its transactions, which the target's
+key index finds without a scan of the target: the best copy seen so far wins, and the table is the same however the files fall into batches.
 Upserts are idempotent, so a micro-batch replayed after a stop rewrites the
 same rows; the checkpoint records the consumed files. Unlike the nightly batch
 load there is no watermark cut-off: a late file is merged when it arrives.
@@ -21,6 +21,8 @@ from kinsight.sources import sinks
 from kinsight.sources.tables import AD_IMPRESSIONS, IMPRESSION_COLUMNS, Sources
 from kinsight.streaming.impression_dedup import file_limit
 
+KEYS = ["transaction_id"]
+
 
 def _merge_batch(tables: expl.ExposureTables):
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -28,9 +30,10 @@ def _merge_batch(tables: expl.ExposureTables):
         inputs = expl._Inputs(spark, tables)
         rows = batch.select(*IMPRESSION_COLUMNS)
         if sinks.path_exists(spark, tables.target):
-            stored = expl.read_exposure(spark, tables.target).select(*IMPRESSION_COLUMNS)
-            rows = rows.unionByName(stored.join(batch.select("transaction_id"), "transaction_id", "left_semi"))
-        sinks.merge_upsert(spark, inputs.exposure(rows), tables.target, ["transaction_id"], expl.PARTITION,
+            index = sinks.KeyIndex(spark, tables.target, KEYS, expl.PARTITION)
+            stored = index.stored_rows(expl.read_exposure(spark, tables.target), batch.select(*KEYS))
+            rows = rows.unionByName(stored.select(*IMPRESSION_COLUMNS))
+        sinks.merge_upsert(spark, inputs.exposure(rows), tables.target, KEYS, expl.PARTITION,
                            tables.path(f"staging-{batch_id}"))
     return process
 

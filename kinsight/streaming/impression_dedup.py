@@ -1,24 +1,26 @@
 """Streaming first-delivery dedup of the impression log.
 
-Files of the log are read as a stream (oldest first). Each micro-batch keeps
-the earliest delivered copy of every transaction it holds and drops
-transactions the sink already has, so redeliveries are dropped however late
-they come. The sink itself is the dedup state: replaying a micro-batch after
-a failure appends nothing that is already there, and the checkpoint records
-which files were consumed. Each batch is staged first so its keys are
-counted and probed against the sink without recomputing the batch.
+The stream keeps a keyed state: for every transaction, where in the log its
+earliest delivered copy lies and which micro-batch brought the transaction
+first. A micro-batch looks up only its own transactions there, however large
+the sink has grown. Those that are new fetch their full rows from the files
+they lie in and go to the sink, in a folder for each micro-batch. So a batch
+that is replayed after a stop replaces its own rows, and redeliveries are
+dropped however late they come.
 """
 
 from __future__ import annotations
 
-import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinsight.sources import sinks
 from kinsight.sources.tables import AD_IMPRESSIONS, IMPRESSION_COLUMNS
 
+# State of many keys belongs on disk, not in the executors' heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Earliest delivered row of each non-NULL transaction (ties broken by the other columns)."""
@@ -33,21 +35,30 @@ def file_limit(files_per_trigger: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
 
 
-def _dedupe_batch(sink: str, work_dir: str):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged = os.path.join(work_dir, f"batch-{batch_id}")
-        first_copies(batch).select(*IMPRESSION_COLUMNS).write.mode("overwrite").parquet(staged)
-        fresh = spark.read.schema(AD_IMPRESSIONS).parquet(staged)
-        if sinks.path_exists(spark, sink):
-            # Probe the sink with this batch's keys on one column; Spark broadcasts
-            # them when the staged batch is small enough.
-            keys = fresh.select("transaction_id")
-            seen = (spark.read.schema(AD_IMPRESSIONS).parquet(sink).select("transaction_id")
-                    .join(keys, "transaction_id", "left_semi"))
-            fresh = fresh.join(seen, "transaction_id", "left_anti")
-        fresh.write.mode("append").parquet(sink)
-        sinks.remove_staging(spark, staged)
+@contextmanager
+def keyed_state(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
+def _located(log: DataFrame) -> DataFrame:
+    return log.withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
+
+
+def _append_new(source_dir: str, sink: str):
+    def process(seen: DataFrame, batch_id: int) -> None:
+        spark = seen.sparkSession
+        new = seen.where("first_batch = last_batch").select("copy.file", "copy.row").persist()
+        files = [r.file for r in new.select("file").distinct().collect()]  # at most the files of this micro-batch
+        log = _located(spark.read.schema(AD_IMPRESSIONS).parquet(source_dir).where(F.col("_metadata.file_path").isin(files)))
+        log.join(new, ["file", "row"], "left_semi").select(*IMPRESSION_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        new.unpersist()
     return process
 
 
@@ -57,8 +68,12 @@ def impression_stream_dedup(spark: SparkSession, source_dir: str, sink: str, che
 
     All new files form one micro-batch unless ``files_per_trigger`` bounds it.
     """
-    stream = spark.readStream.schema(AD_IMPRESSIONS).options(**file_limit(files_per_trigger)).parquet(source_dir)
-    query = (stream.writeStream.foreachBatch(_dedupe_batch(sink, checkpoint + "-staging"))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    log = _located(spark.readStream.schema(AD_IMPRESSIONS).options(**file_limit(files_per_trigger)).parquet(source_dir))
+    # The time of a micro-batch is the same for all its rows, and for its replay.
+    seen = log.where(F.col("transaction_id").isNotNull()).withColumn("batch", F.current_timestamp()).groupBy("transaction_id").agg(
+        F.min(F.struct("delivered_at", "file", "row")).alias("copy"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+    with keyed_state(spark):
+        query = (seen.writeStream.outputMode("update").foreachBatch(_append_new(source_dir, sink))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema(AD_IMPRESSIONS).parquet(sink).select(*IMPRESSION_COLUMNS)

@@ -57,3 +57,21 @@ def test_insert_only_merge_never_updates(spark):
     got = spark.read.parquet(target)
     assert got.columns == ["household_id", "segment_id", "segment_source"]
     assert sorted(tuple(r) for r in got.collect()) == [("H1", "1", "taxonomy"), ("H2", "1", "taxonomy")]
+
+
+def test_merge_reads_only_partitions_with_its_keys(spark, tmp_path):
+    target, keys = str(tmp_path / "t"), ["transaction_id", "household_id"]
+    days = [dt.date(2026, 6, d) for d in range(1, 11)]
+    rows = [(f"t{i}", "H1", 1, day) for i, day in enumerate(days)]
+    sinks.merge_upsert(spark, spark.createDataFrame(rows, SCHEMA), target, keys, "event_date", str(tmp_path / "s1"))
+    delta = spark.createDataFrame([("t3", "H1", 2, days[8])], SCHEMA)
+    index = sinks.KeyIndex(spark, target, keys, "event_date")
+    assert index.partitions(delta) == [days[3]]
+    plan = index.stored_rows(spark.read.parquet(target), delta)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-06-04" in plan
+    assert sinks.merge_upsert(spark, delta, target, keys, "event_date", str(tmp_path / "s2"))["touched"] == [days[3], days[8]]
+    # Rows that another writer adds are found as well.
+    spark.createDataFrame([("new", "H1", 1, days[0])], SCHEMA).write.mode("append").partitionBy("event_date").parquet(target)
+    moved = spark.createDataFrame([("new", "H1", 2, days[1])], SCHEMA)
+    sinks.merge_upsert(spark, moved, target, keys, "event_date", str(tmp_path / "s3"))
+    assert [r for r in table(spark, target) if r[0] in ("new", "t3")] == [("new", "H1", 2, days[1]), ("t3", "H1", 2, days[8])]
