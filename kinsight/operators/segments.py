@@ -32,18 +32,23 @@ def _known_segment_ids(metadata: DataFrame) -> DataFrame:
     return ids
 
 
+def known_active(members: DataFrame, metadata: DataFrame, id_types=BRIDGE_TYPES) -> DataFrame:
+    """identity, id_type, segment_id of the feed's active rows of known segments and types."""
+    return (
+        active(members)
+        .where(F.col("id_type").isin(list(id_types)))
+        .select("identity", "id_type", F.col("segment").cast("string").alias("segment_id"))
+        .join(_known_segment_ids(metadata), "segment_id", "left_semi")
+    )
+
+
 def taxonomy_memberships(members: DataFrame, metadata: DataFrame, bridge: DataFrame,
                          id_types=BRIDGE_TYPES) -> DataFrame:
     """Active memberships of known segments resolved by identity and type.
 
     One row per (household_id, segment_id, id_type), segment_source 'taxonomy'.
     """
-    feed = (
-        active(members)
-        .where(F.col("id_type").isin(list(id_types)))
-        .select("identity", "id_type", F.col("segment").cast("string").alias("segment_id"))
-        .join(_known_segment_ids(metadata), "segment_id", "left_semi")
-    )
+    feed = known_active(members, metadata, id_types)
     # No distinct before the join: it would shuffle the largest feed a second
     # time on other keys to drop a few percent of repeats that the distinct
     # after the join removes anyway.

@@ -100,7 +100,7 @@ def _profile_delta(delta: DataFrame, keys: Sequence[str], partition_col: str) ->
     return sorted(row.parts)
 
 
-def _listed_partitions(spark: SparkSession, path: str, partition_col: str) -> set[str]:
+def partition_values(spark: SparkSession, path: str, partition_col: str) -> set[str]:
     """Partition folder values present under ``path`` (a listing, not a job)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -198,7 +198,7 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Seque
     index.add(delta)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
-    present = _listed_partitions(spark, staged, partition_col)
+    present = partition_values(spark, staged, partition_col)
     emptied = [p for p in touched if _partition_literal(p) not in present]
     if emptied:
         empty = spark.createDataFrame([], current.drop(partition_col).schema)
