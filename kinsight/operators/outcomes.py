@@ -1,5 +1,5 @@
-"""What campaigns achieve: conversion lift, last-touch credit and the identities
-to show an ad again.
+"""What campaigns achieve: conversion lift, last-touch credit, who was reached, how
+often an ad is repeated and the identities to show it again.
 
 A household is reached by a campaign when one of its resolved transactions has
 a log row of that campaign.
@@ -7,7 +7,9 @@ a log row of that campaign.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -84,3 +86,72 @@ def retargeting_export(reached: DataFrame, conversions: DataFrame, bridge: DataF
         .agg(F.count(F.lit(1)).alias("households"), F.max("converted").alias("_converted"))
         .where(~F.col("_converted")).drop("_converted")
     )
+
+
+INDEX_ATTRIBUTES = ("gender", "ethnicity", "education", "marital_status", "state", "age_bucket", "income_bucket", "homeowner")
+
+
+def campaign_demographic_index(reached: DataFrame, conversions: DataFrame, mart: DataFrame,
+                               attributes: Sequence[str] = INDEX_ATTRIBUTES) -> DataFrame:
+    """How common each attribute value is among a campaign's reached households, against all households.
+
+    An index of 100 means as common as everywhere. NULL is a value of its own.
+    ``mart`` may repeat rows; each household counts once.
+    """
+    homes = mart.select("household_id", *[F.col(a).cast("string").alias(a) for a in attributes]).distinct()
+
+    def by_value(rows: DataFrame, keys: list[str], *counts: Column) -> DataFrame:
+        # Whole combinations are counted first, so that few rows are left to be spread over the attributes.
+        combined = rows.groupBy(*keys, *attributes).agg(*counts)
+        names = [c for c in combined.columns if c not in (*keys, *attributes)]
+        pairs = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes]))
+        return combined.select(*keys, pairs.alias("_p"), *names).groupBy(*keys, "_p.attribute", "_p.value").agg(
+            *[F.sum(n).alias(n) for n in names])
+
+    converted = conversions.where(F.col("campaign_id").isNotNull()).select("household_id", "campaign_id", F.lit(1).alias("_converted"))
+    seen = reached.join(converted, ["household_id", "campaign_id"], "left").join(homes, "household_id")
+    found = by_value(seen, ["campaign_id"], F.count(F.lit(1)).alias("reached_households"), F.count("_converted").alias("converted_households"))
+    everyone = by_value(homes, [], F.count(F.lit(1)).alias("all_households"))
+    reach = F.sum("reached_households").over(Window.partitionBy("campaign_id", "attribute"))
+    total = homes.agg(F.count(F.lit(1))).scalar()
+    return (
+        found.withColumn("_reach", reach).alias("f")
+        .join(everyone.alias("e"), (F.col("f.attribute") == F.col("e.attribute")) & F.col("f.value").eqNullSafe(F.col("e.value")))
+        .select("campaign_id", "f.attribute", "f.value", "reached_households", "converted_households", "all_households",
+                (100 * (F.col("reached_households") / F.col("_reach")) / (F.col("all_households") / total)).alias("reach_index"))
+    )
+
+
+def creative_repetition(impressions: DataFrame, resolved: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often households see a creative again within one viewing session.
+
+    A view that starts more than ``gap_minutes`` after the one before it opens
+    a session. A household's views are put in order within each hour only, and
+    hours are linked through one row each, so a household with very many views
+    is spread over as many tasks as it has hours.
+    """
+    gap = F.expr(f"interval {int(gap_minutes)} minutes")
+    views = (
+        impressions.select("transaction_id", "creative_id", F.col("event_start_time").alias("start")).distinct()
+        .join(resolved.select("transaction_id", "household_id"), "transaction_id")
+        .withColumn("hour", F.date_trunc("hour", "start"))
+    )
+    keys = ["household_id", "hour"]
+    within = Window.partitionBy(*keys).orderBy("start")
+    before = F.lag("start").over(within)
+    opened = views.withColumn("_opens", F.when(F.col("start") > before + gap, F.col("start")))
+    opened = opened.withColumn("_session", F.max("_opens").over(within))
+
+    hours = opened.groupBy(*keys).agg(F.min("start").alias("first"), F.max("start").alias("last"), F.max("_opens").alias("_opens"))
+    order = Window.partitionBy("household_id").orderBy("hour")
+    earlier = F.lag("last").over(order)
+    fresh = F.when(earlier.isNull() | (F.col("first") > earlier + gap), F.col("first"))
+    carried = F.max(F.coalesce("_opens", "_fresh")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.withColumn("_fresh", fresh).select(*keys, F.coalesce("_fresh", carried).alias("_entry"))
+
+    return (
+        opened.join(hours, keys).where(F.col("creative_id").isNotNull())
+        .groupBy("household_id", F.coalesce("_session", "_entry").alias("session"), "creative_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("creative_id").agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("sessions"), F.max("n").alias("max_views"))
+        .select("creative_id", "views", "sessions", (F.col("views") - F.col("sessions")).alias("repeat_views"), "max_views")
+    )

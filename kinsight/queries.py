@@ -324,6 +324,19 @@ def retargeting_export(spark: SparkSession, data_dir: str) -> DataFrame:
                                        m.conversions_resolved, m.bridge)
 
 
+def campaign_demographic_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributes of the households each campaign reached and converted, against all households."""
+    m = Model(spark, data_dir)
+    return outcomes.campaign_demographic_index(outcomes.reached_households(m.src.ad_impressions, m.impressions_resolved),
+                                               m.conversions_resolved, prof.individual_mart(m.spine, m.as_of))
+
+
+def creative_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats of each creative within the viewing sessions of households, to set frequency caps."""
+    m = Model(spark, data_dir)
+    return outcomes.creative_repetition(m.src.ad_impressions, m.impressions_resolved)
+
+
 def campaign_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.campaign_daily_reach(Model(spark, data_dir).reach)
 
