@@ -26,6 +26,7 @@ from kinsight.operators import attribution as att
 from kinsight.operators import identity as idn
 from kinsight.operators import profiles as prof
 from kinsight.operators import quality as qc
+from kinsight.plans.household_erasure import without_erased
 from kinsight.session import utc_date
 from kinsight.sources import sinks
 from kinsight.sources.tables import EXPOSURE, Sources
@@ -74,10 +75,12 @@ class _Inputs:
         self.lookups = (spark.read.parquet(tables.path("ip_lookup")),
                         spark.read.parquet(tables.path("device_lookup")))
         self.conversions = spark.read.parquet(tables.path("conversions"))
+        self.spark, self.erasure_dir = spark, tables.path("erasure")
 
     def exposure(self, rows: DataFrame) -> DataFrame:
-        return att.campaign_exposure(rows, None, self.bridge, self.spine_state, self.conversions,
-                                     self.lookups)
+        """Rows resolved and flagged; those of erased households are left out and pass to no other household."""
+        found = att.campaign_exposure(rows, None, self.bridge, self.spine_state, self.conversions, self.lookups)
+        return without_erased(self.spark, found, self.erasure_dir)
 
 
 def delivery_dates(impressions: DataFrame) -> list[dt.date]:
@@ -233,10 +236,15 @@ def final_checks(spark: SparkSession, tables: ExposureTables) -> DataFrame:
                               spark.read.parquet(tables.path("spine_state")))
 
 
+def resolved_exposure(spark: SparkSession, impressions: DataFrame, tables: ExposureTables) -> DataFrame:
+    """The exposure of log rows, through the stored inputs of a load."""
+    return _Inputs(spark, tables).exposure(impressions)
+
+
 def load_whole_log(spark: SparkSession, src: Sources, tables: ExposureTables, spine: DataFrame | None = None) -> None:
     """Replace the target with the exposure of the whole log: a first load without batches."""
     prepare_inputs(spark, src, tables, spine)
-    sinks.replace_table(_Inputs(spark, tables).exposure(src.ad_impressions), tables.target, [PARTITION])
+    sinks.replace_table(resolved_exposure(spark, src.ad_impressions, tables), tables.target, [PARTITION])
 
 
 def exposure_upsert_example(spark: SparkSession, src: Sources, work_dir: str,

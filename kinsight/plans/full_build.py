@@ -10,45 +10,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsight.operators import taxonomy as tax
+from kinsight.operators.identity import BRIDGE_TYPES
 from kinsight.plans import exposure_load as expl
-from kinsight.plans.profile_refresh import mart_tables, monthly_profile_refresh
+from kinsight.plans.profile_refresh import MARTS, ProfileRun, monthly_profile_refresh
 from kinsight.plans.quality_report import quality_report
-from kinsight.plans.segment_refresh import segment_refresh, taxonomy_rows
+from kinsight.plans.segment_refresh import SegmentRun, segment_refresh, taxonomy_rows
 from kinsight.sources import sinks
 from kinsight.sources.tables import Sources
 
 
+SEGMENT_TABLES = ("taxonomy_metadata", "taxonomy_categories", "persona_memberships", "household_segments", "segment_dictionary")
+
+
+class Deployment:
+    """Where the stored tables of a deployment lie."""
+
+    def __init__(self, work_dir: str):
+        self.work_dir = work_dir
+        self.profile = ProfileRun(os.path.join(work_dir, "profiles"), [])
+        self.exposure = expl.ExposureTables(os.path.join(work_dir, "exposure"))
+        self.segments = SegmentRun(os.path.join(work_dir, "segments"))
+
+    def paths(self) -> dict[str, list[str]]:
+        """The folders of each table; the taxonomy memberships have one for each identity type."""
+        return {
+            **{name: [self.profile.path(name)] for name in ("household_spine", *MARTS)},
+            "identity_bridge": [self.exposure.path("bridge")],
+            "campaign_exposure": [self.exposure.target],
+            "taxonomy_memberships": [self.segments.path(f"taxonomy_{t}") for t in BRIDGE_TYPES],
+            "device_audience_snapshot": [self.segments.path("device_snapshot")],
+            **{name: [self.segments.path(name)] for name in SEGMENT_TABLES},
+        }
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        if name == "taxonomy_memberships":
+            return taxonomy_rows(spark, self.segments)
+        if name == "campaign_exposure":
+            return expl.exposure_rows(spark, self.exposure)
+        return spark.read.parquet(*self.paths()[name])
+
+
+def build_tables(spark: SparkSession, src: Sources, work_dir: str, as_of: dt.date) -> Deployment:
+    """Build and store every table; later ones read the stored earlier ones."""
+    tables = Deployment(work_dir)
+    tables.profile = monthly_profile_refresh(spark, src, tables.profile.work_dir, as_of, fail_on_error=False)
+    expl.load_whole_log(spark, src, tables.exposure, tables.table(spark, "household_spine"))
+    build_segments(spark, src, tables)
+    return tables
+
+
+def build_segments(spark: SparkSession, src: Sources, tables: Deployment) -> None:
+    """Replace all segment tables, resolved through the stored bridge."""
+    tables.segments = segment_refresh(spark, src, tables.segments.work_dir, full_refresh=True, bridge=tables.table(spark, "identity_bridge"))
+    metadata = tables.table(spark, "taxonomy_metadata")
+    sinks.replace_table(tax.taxonomy_categories(metadata), tables.segments.path("taxonomy_categories"))
+
+
 def full_build(spark: SparkSession, src: Sources, work_dir: str, as_of: dt.date) -> DataFrame:
     """Build everything; returns table_name, row_count and failed_checks of each table.
 
-    Later tables read the stored earlier ones. A failing check is counted and
-    stops nothing.
+    A failing check is counted and stops nothing.
     """
-    profile = monthly_profile_refresh(spark, src, os.path.join(work_dir, "profiles"), as_of, fail_on_error=False)
-    spine = spark.read.parquet(profile.path("household_spine"))
-
-    exposure = expl.ExposureTables(os.path.join(work_dir, "exposure"))
-    expl.load_whole_log(spark, src, exposure, spine)
-    bridge = spark.read.parquet(exposure.path("bridge"))
-
-    segments = segment_refresh(spark, src, os.path.join(work_dir, "segments"), full_refresh=True, bridge=bridge)
-    metadata = spark.read.parquet(segments.path("taxonomy_metadata"))
-    sinks.replace_table(tax.taxonomy_categories(metadata), segments.path("taxonomy_categories"))
-
-    tables = {
-        "household_spine": spine,
-        **mart_tables(spark, profile),
-        "identity_bridge": bridge,
-        "campaign_exposure": expl.exposure_rows(spark, exposure),
-        "taxonomy_memberships": taxonomy_rows(spark, segments),
-        "device_audience_snapshot": spark.read.parquet(segments.path("device_snapshot")),
-        **{name: spark.read.parquet(segments.path(name)) for name in (
-            "taxonomy_metadata", "taxonomy_categories", "persona_memberships", "household_segments", "segment_dictionary")},
-    }
+    built = build_tables(spark, src, work_dir, as_of)
+    tables = {name: built.table(spark, name) for name in built.paths()}
     counts = reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()])
-    report = quality_report(spark, src, profile, exposure, segments, work_dir, as_of, fail_on_error=False)
+    report = quality_report(spark, src, built.profile, built.exposure, built.segments, work_dir, as_of, fail_on_error=False)
     failed = report.where((F.col("severity") == "error") & (F.col("failures") > 0)).groupBy(
         F.when(F.col("table_name") == "exposure", "campaign_exposure").otherwise(F.col("table_name")).alias("table_name")
     ).agg(F.count(F.lit(1)).alias("failed_checks"))

@@ -161,6 +161,16 @@ class KeyIndex:
             delta_keys.select(*self.keys), self.keys, "left_semi")
 
 
+def _overwrite_emptied(spark: SparkSession, target: str, schema: T.StructType, partition_col: str, touched: Sequence, staged: str) -> list:
+    """Overwrite the touched partitions that the staged result lacks with no rows; returns them."""
+    present = partition_values(spark, staged, partition_col)
+    emptied = [p for p in touched if _partition_literal(p) not in present]
+    for p in emptied:
+        spark.createDataFrame([], schema).drop(partition_col).write.mode("overwrite").parquet(
+            os.path.join(target, f"{partition_col}={_partition_literal(p)}"))
+    return emptied
+
+
 def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Sequence[str],
                  partition_col: str, work_dir: str) -> dict:
     """Replace matched rows, insert the rest, never delete.
@@ -198,13 +208,7 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, target: str, keys: Seque
     index.add(delta)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
-    present = partition_values(spark, staged, partition_col)
-    emptied = [p for p in touched if _partition_literal(p) not in present]
-    if emptied:
-        empty = spark.createDataFrame([], current.drop(partition_col).schema)
-        for p in emptied:
-            empty.write.mode("overwrite").parquet(
-                os.path.join(target, f"{partition_col}={_partition_literal(p)}"))
+    emptied = _overwrite_emptied(spark, target, current.schema, partition_col, touched, staged)
     index.mark()
     remove_staging(spark, staged)
     remove_staging(spark, staged_delta)
@@ -217,26 +221,53 @@ def after_watermark(df: DataFrame, watermark, col: str) -> DataFrame:
 
 
 def refresh_table(spark: SparkSession, df: DataFrame, target: str, keys: Sequence[str], full: bool,
-                  protected: bool = False) -> None:
+                  protected: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Rebuild on demand, else merge insert-only; a protected table always merges."""
     if full and not protected:
-        replace_table(df, target)
+        replace_table(df, target, partition_by)
     else:
-        merge_insert_only(spark, df, target, keys)
+        merge_insert_only(spark, df, target, keys, partition_by)
 
 
-def merge_insert_only(spark: SparkSession, delta: DataFrame, target: str, keys: Sequence[str]) -> int:
+def merge_insert_only(spark: SparkSession, delta: DataFrame, target: str, keys: Sequence[str],
+                      partition_by: Sequence[str] = ()) -> int:
     """Append rows whose key the target lacks; nothing is updated or deleted.
 
     Returns the number of rows appended.
     """
     if not path_exists(spark, target):
-        new = delta.dropDuplicates(list(keys))
-        new.write.parquet(target)
+        replace_table(delta.dropDuplicates(list(keys)), target, partition_by)
         return spark.read.parquet(target).count()
     current = spark.read.parquet(target)
     aligned = align_to_target(delta, current.schema)
     new = aligned.join(current.select(*keys), list(keys), "left_anti").dropDuplicates(list(keys))
     before = current.count()
-    new.write.mode("append").parquet(target)
+    new.write.mode("append").partitionBy(*partition_by).parquet(target)
     return spark.read.parquet(target).count() - before
+
+
+def delete_rows(spark: SparkSession, target: str, keys: DataFrame, work_dir: str) -> None:
+    """Delete a table's rows that match ``keys`` on all its columns; other rows stay as they are.
+
+    Where the table has date folders, only those with such rows are rewritten.
+    The rows that stay are staged first, because Spark can't overwrite what it reads.
+    """
+    on = keys.columns
+    table = spark.read.parquet(target)
+    folders = [c for c in table.columns if partition_values(spark, target, c)]
+    hit = table.join(keys, on, "left_semi")
+    if folders:
+        touched = [r[0] for r in hit.select(folders[0]).distinct().collect()]  # at most the table's folders
+        kept = table.where(F.col(folders[0]).isin(touched)).join(keys, on, "left_anti")
+    else:
+        touched = hit.limit(1).collect()
+        kept = table.join(keys, on, "left_anti")
+    if not touched:
+        return
+    staged = os.path.join(work_dir, "kept")
+    kept.write.mode("overwrite").partitionBy(*folders).parquet(staged)
+    rows = spark.read.schema(table.schema).parquet(staged).select(*table.columns)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(target)
+    if folders:
+        _overwrite_emptied(spark, target, table.schema, folders[0], touched, staged)
+    remove_staging(spark, staged)

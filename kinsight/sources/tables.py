@@ -132,14 +132,18 @@ class Sources:
     """Lazy accessor for the source tables of one data folder.
 
     ``Sources(spark, path).ad_impressions`` is a plain DataFrame over the
-    Parquet files; nothing is read until an action runs.
+    Parquet files; nothing is read until an action runs. ``replaced`` gives
+    tables that come from elsewhere, such as a lookup loaded from a CSV file.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **replaced: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
+        self.replaced = replaced
 
     def table(self, name: str) -> DataFrame:
+        if name in self.replaced:
+            return self.replaced[name]
         return read_source(self.spark, self.data_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:
