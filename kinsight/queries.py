@@ -31,6 +31,7 @@ from kinsight.plans import discovery
 from kinsight.plans import exposure_load as expl
 from kinsight.plans import full_build as full_job
 from kinsight.plans import profile_refresh as prof_job
+from kinsight.plans import publishing
 from kinsight.plans import quality_report as qr_job
 from kinsight.plans import segment_refresh as seg_job
 from kinsight.plans import stored_tables as stored
@@ -639,6 +640,17 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_job.full_build(spark, Sources(spark, data_dir), new_work_dir(spark, "full-build"), run_date())
 
 
+# Names under which analysts know the key columns.
+PUBLISHED_NAMES = {"household_id": "unit_id", "hh_id": "unit_hh_id"}
+
+
+def published_table_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the published tables with its type, meaning and number of filled rows."""
+    work = new_work_dir(spark, "published")
+    built = full_job.build_tables(spark, Sources(spark, data_dir), f"{work}/build", run_date())
+    return publishing.publish_tables(spark, {name: built.table(spark, name) for name in built.paths()}, f"{work}/tables", PUBLISHED_NAMES)
+
+
 # --- graph and models ---------------------------------------------------
 
 def household_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
