@@ -23,9 +23,11 @@ from kinsight.operators import models
 from kinsight.operators import outcomes
 from kinsight.operators import profiles as prof
 from kinsight.operators import quality as qc
+from kinsight.operators import reach_sketches
 from kinsight.operators import reports as rep
 from kinsight.operators import segments as seg
 from kinsight.operators import taxonomy as tax
+from kinsight.plans import audience_index
 from kinsight.plans import conversion_backfill as backfill
 from kinsight.plans import discovery
 from kinsight.plans import exposure_load as expl
@@ -45,6 +47,7 @@ LEAF_CATEGORY = "Retail Shopping"
 LEVEL_A = {"l1": "Automotive"}
 LEVEL_B = {"l1": "Travel"}
 SEARCH_TEXT = "sport"
+MISSPELT_TEXT = "automotve"
 
 
 def run_date() -> dt.date:
@@ -346,6 +349,18 @@ def campaign_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.campaign_reach_estimate(Model(spark, data_dir).reach)
 
 
+def campaign_shared_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households that two campaigns share, and those that only the first reached."""
+    return reach_sketches.shared_reach(reach_sketches.campaign_sketches(
+        reach_sketches.daily_sketches(Model(spark, data_dir).reach)))
+
+
+def campaign_incremental_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households that each campaign adds to those of all larger campaigns."""
+    return reach_sketches.incremental_reach(reach_sketches.campaign_sketches(
+        reach_sketches.daily_sketches(Model(spark, data_dir).reach)))
+
+
 def campaign_frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.campaign_frequency_distribution(Model(spark, data_dir).reach)
 
@@ -620,6 +635,28 @@ def weekly_segment_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return seg_job.fact_rows(spark, run)
 
 
+def _audience_index(spark: SparkSession, data_dir: str) -> audience_index.AudienceIndex:
+    run = _segment_run(spark, data_dir)
+    return _job_run(spark, data_dir, "audience-index", lambda work: audience_index.build_audience_index(
+        spark, seg_job.fact_rows(spark, run), seg_job.dictionary_rows(spark, run), work))
+
+
+def audience_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households in a level audience and a search audience but not in a second level audience, from stored bitmaps."""
+    index = _audience_index(spark, data_dir)
+    dictionary = seg_job.dictionary_rows(spark, _segment_run(spark, data_dir))
+
+    def level(levels):
+        return aud.level_segments(dictionary, levels).withColumn("segment_source", F.lit("taxonomy"))
+
+    return index.households([level(LEVEL_A), index.search(SEARCH_TEXT).where("contains")], [level(LEVEL_B)])
+
+
+def segment_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments for a misspelt text, best first."""
+    return _audience_index(spark, data_dir).search(MISSPELT_TEXT)
+
+
 def audience_discovery_session(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _segment_run(spark, data_dir)
     session = discovery.discovery_session(
