@@ -9,6 +9,7 @@ Per run the job writes, under its work folder:
 - ``conversions``: resolved conversions (no watermark: all of them);
 - ``exposure``: the target, partitioned by event_date;
 - ``checks``: the exposure checks after each batch;
+- ``arrivals-...``: the log by delivery date, where a run loads several dates;
 - ``progress``: each loaded delivery date with the watermark it met, so a
   restarted run skips loaded batches and the dropped rows can be counted.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +110,36 @@ def target_watermark(spark: SparkSession, target: str):
     return spark.read.schema(EXPOSURE).parquet(target).agg(F.max(PARTITION)).first()[0]
 
 
+class _Arrivals:
+    """The log by delivery date.
+
+    Several pending dates would each scan the log, so their rows are first
+    written once, in a partition for each date. A single date reads the log itself.
+    """
+
+    DAY = "_delivered_on"
+
+    def __init__(self, spark: SparkSession, log: DataFrame, first: dt.date | None, days: int, path: str):
+        """``first`` is the first pending delivery date, or None where earlier rows are needed too."""
+        self.copy = None
+        if days > 1:
+            if first:
+                log = log.where(F.col("delivered_at") >= F.lit(dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)))
+            rows = log.withColumn(self.DAY, utc_date(F.col("delivered_at")))
+            # The log is roughly in order of arrival, so a task meets few dates and no shuffle is needed.
+            rows.write.partitionBy(self.DAY).parquet(path)
+            self.copy = spark.read.schema(rows.schema).parquet(path)
+        self.log = log
+
+    def on(self, day: dt.date) -> DataFrame:
+        """Rows delivered on UTC ``day``."""
+        return self.copy.where(F.col(self.DAY) == F.lit(day)).drop(self.DAY) if self.copy else delivery_batch(self.log, day)
+
+    def until(self, day: dt.date) -> DataFrame:
+        """Rows delivered on or before UTC ``day``."""
+        return self.copy.where(F.col(self.DAY) <= F.lit(day)).drop(self.DAY) if self.copy else delivered_until(self.log, day)
+
+
 PROGRESS_SCHEMA = "delivery_date date, watermark date"
 
 
@@ -169,9 +201,11 @@ def nightly_exposure_load(spark: SparkSession, src: Sources, work_dir: str,
     done = {r.delivery_date for r in _marks(spark, tables, "progress").collect()}
     watermark = target_watermark(spark, tables.target) if done else None
     pending = [d for d in delivery_dates(impressions) if d not in done]
-    for day in pending[:max_batches] if max_batches is not None else pending:
-        watermark = load_batch(spark, delivery_batch(impressions, day), day, tables, inputs,
-                               watermark, run_checks)
+    pending = pending[:max_batches]
+    if pending:
+        arrivals = _Arrivals(spark, impressions, pending[0], len(pending), tables.path(f"arrivals-{uuid.uuid4().hex[:12]}"))
+    for day in pending:
+        watermark = load_batch(spark, arrivals.on(day), day, tables, inputs, watermark, run_checks)
     return tables
 
 
@@ -195,8 +229,10 @@ def lookback_exposure_load(spark: SparkSession, src: Sources, work_dir: str, day
         last = max(filter(None, (last, newest[day])), default=None)
         if day not in done and last:
             pending.append((day, last))
-    for day, last in pending[:max_batches]:
-        rows = delivered_until(src.ad_impressions, day).where(
+    pending = pending[:max_batches]
+    arrivals = _Arrivals(spark, src.ad_impressions, None, len(pending), tables.path(f"arrivals-{uuid.uuid4().hex[:12]}"))
+    for day, last in pending:
+        rows = arrivals.until(day).where(
             F.col(PARTITION).between(F.lit(last - dt.timedelta(days=days - 1)), F.lit(last)))
         _merge_rows(spark, rows, day, last, tables, inputs, run_checks)
     return tables

@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from kinsight import queries
+from kinsight.operators.quality import QualityCheckFailed
 from kinsight.plans import exposure_load as expl
 from kinsight.plans import profile_refresh, segment_refresh
 from kinsight.sources.tables import SCHEMAS, Sources
@@ -44,6 +46,12 @@ def test_watermark_drops_only_rows_at_or_before_the_target_maximum(spark, sf0001
     assert expl.exposure_rows(spark, tables).where(F.col("household_id").isNull()).count() == 0
 
 
+def test_a_failing_error_check_stops_the_run(spark, sf0001):
+    # Repeated profile rows break the spine's grain.
+    with pytest.raises(QualityCheckFailed):
+        profile_refresh.monthly_profile_refresh(spark, Sources(spark, sf0001), tempfile.mkdtemp(prefix="m-"), AS_OF)
+
+
 def test_monthly_refresh_rerun_writes_the_same_rows(spark, sf0001):
     src = Sources(spark, sf0001)
     a = profile_refresh.monthly_profile_refresh(spark, src, tempfile.mkdtemp(prefix="m-"), AS_OF, fail_on_error=False)
