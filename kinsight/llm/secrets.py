@@ -13,6 +13,7 @@ rest are reported. Everything is DataFrame expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,28 @@ ENCODINGS = [
 FALSE_DISMISSALS = 0.05
 P_STEPS = 400  # steps of ln p / 20 in the histograms of p-values
 
-SPANS = "array<struct<start:int,rank:int,end:int,text:string>>"
+SPAN = "struct<start:int,rank:int,end:int,text:string>"
+SPANS = f"array<{SPAN}>"
+CHUNK = 256  # spans that a fold copies at most for each one it adds
+BLOCK = 4096  # characters
+
+
+def _grown(state: Column, span: Column, keep: Column) -> list[Column]:
+    """The fields done and chunk of a fold's state with ``span`` added where ``keep`` holds.
+
+    Full chunks are put aside, so a long result isn't copied for every span.
+    """
+    one, full = F.array(span).cast(SPANS), F.size(state["chunk"]) >= CHUNK
+    done = F.when(keep & full, F.concat(state["done"], F.array(state["chunk"]))).otherwise(state["done"])
+    chunk = F.when(~keep, state["chunk"]).when(full, one).otherwise(F.concat(state["chunk"], one))
+    return [done.alias("done"), chunk.alias("chunk")]
+
+
+def _folded(items: Column, zero: list[Column], step: Callable[[Column, Column], list[Column]]) -> Column:
+    """The spans that ``step`` adds while it goes over ``items``."""
+    empty = [F.array().cast(f"array<{SPANS}>").alias("done"), F.array().cast(SPANS).alias("chunk")]
+    return F.aggregate(items, F.struct(*zero, *empty), lambda state, x: F.struct(*step(state, x)),
+                       lambda s: F.flatten(F.concat(s["done"], F.array(s["chunk"]))))
 
 
 def matches(text: Column, pattern: str, group: int, least: int, rank: int) -> Column:
@@ -52,16 +74,41 @@ def matches(text: Column, pattern: str, group: int, least: int, rank: int) -> Co
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
-    none = F.array().cast(SPANS)
 
-    def step(state: Column, p: Column) -> Column:
+    def step(state: Column, p: Column) -> list[Column]:
         start = state["at"] + F.length(p["gap"])
         end = start + F.coalesce(F.length(p["all"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), p["part"].alias("text")))
-        keep = F.coalesce(F.length(p["part"]), F.lit(0)) >= least
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["found"], span.cast(SPANS))).otherwise(state["found"]).alias("found"))
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), p["part"].alias("text"))
+        return [end.alias("at"), *_grown(state, span, F.coalesce(F.length(p["part"]), F.lit(0)) >= least)]
+
+    return _folded(parts, [F.lit(0).alias("at")], step)
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
+
+def _apart(tokens: Column, base: Column) -> Column:
+    """``tokens`` that overlap no span of ``base``; tokens don't overlap each other."""
+    def step(state: Column, x: Column) -> list[Column]:
+        # ``held`` is the last token, as long as nothing has met it; ``reach`` is where the known spans so far end.
+        held, token = state["held"], x["rank"] == len(KNOWN)
+        following = F.when(token & (x["start"] >= state["reach"]), x).when(~token & (x["start"] >= held["end"]), held)
+        return [F.when(token, state["reach"]).otherwise(F.greatest(state["reach"], x["end"])).alias("reach"), following.alias("held"),
+                *_grown(state, held, token & held.isNotNull())]
+
+    # A last item beyond all others lets go of the last token.
+    last = F.array(F.struct(F.lit(2 ** 31 - 1).alias("start"), F.lit(len(KNOWN)).alias("rank"), F.lit(0).alias("end"), F.lit("").alias("text")))
+    found = _folded(F.concat(F.array_sort(F.concat(base, tokens)), last.cast(SPANS)), [F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("held")], step)
+    return F.when(F.size(base) == 0, tokens).when(F.size(tokens) == 0, tokens).otherwise(found)
+
+
+def _outside(parts: Column, wider: Column) -> Column:
+    """``parts`` that don't lie within a span of ``wider``."""
+    first = F.transform(wider, lambda w: F.struct(w["start"].alias("start"), F.lit(0).alias("rank"), w["end"].alias("end"), w["text"].alias("text")))
+
+    def step(state: Column, x: Column) -> list[Column]:
+        wide = x["rank"] == 0
+        return [F.when(wide, F.greatest(state["reach"], x["end"])).otherwise(state["reach"]).alias("reach"),
+                *_grown(state, x, ~wide & (x["end"] > state["reach"]))]
+
+    return _folded(F.array_sort(F.concat(first, parts)), [F.lit(0).alias("reach")], step)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -135,10 +182,10 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     text, none = F.coalesce(F.col(text_col), F.lit("")), F.array().cast(SPANS)
     found = [F.when(text.rlike(HINTS[kind]), matches(text, pattern, group, least, rank)).otherwise(none)
              for rank, (kind, pattern, group, least) in enumerate(KNOWN)]
-    tokens = F.concat(*[F.when(text.rlike(c), matches(text, c, 0, 20, len(KNOWN))).otherwise(none) for c in CANDIDATES])
-    first = docs.select(F.col(id_col).alias("id"), F.array_sort(F.concat(*found)).alias("base"), tokens.alias("tokens"))
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    first = stored(first.withColumn("tokens", free), "secret-candidates")
+    tokens = [F.when(text.rlike(c), matches(text, c, 0, 20, len(KNOWN))).otherwise(none).alias(f"tokens{i}") for i, c in enumerate(CANDIDATES)]
+    first = docs.select(F.col(id_col).alias("id"), F.array_sort(F.concat(*found)).alias("base"), *tokens)
+    free = F.concat(*[_apart(F.col(f"tokens{i}"), F.col("base")) for i in range(len(CANDIDATES))])
+    first = stored(first.select("id", "base", free.alias("tokens")), "secret-candidates")
     # Each distinct token is tested once; copies count once in the error control.
     distinct = first.select(F.explode("tokens.text").alias("token")).distinct()
     tested = stored(randomness(distinct), "secret-tests")
@@ -150,9 +197,9 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     hits = held.select("row", F.explode("tokens").alias("t")).join(random, F.col("t.text") == F.col("token")).groupBy("row").agg(
         F.collect_list("t").alias("more"))
     # A part of a random token is not reported beside the whole.
-    wider = F.filter("more", lambda t: t["text"].rlike("[_-]"))
-    hits = hits.withColumn("wider", wider).withColumn("more", F.filter("more", lambda t: ~F.exists("wider", lambda w: (
-        (w["start"] <= t["start"]) & (t["end"] <= w["end"]) & (w["text"] != t["text"])))))
+    hits = hits.select("row", F.filter("more", lambda t: t["text"].rlike("[_-]")).alias("wider"),
+                       F.filter("more", lambda t: ~t["text"].rlike("[_-]")).alias("parts"))
+    hits = hits.select("row", F.concat("wider", _outside(F.col("parts"), F.col("wider"))).alias("more"))
     more = held.join(hits, "row", "left").withColumn("spans", F.array_sort(F.concat("base", F.coalesce("more", none))))
     columns = ["id", "base", "spans"]
     return first.where(F.size("tokens") == 0).withColumn("spans", F.col("base")).select(*columns).union(more.select(*columns))
@@ -173,13 +220,26 @@ def listed(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with each stretch that spans cover replaced by ``mask``."""
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        piece = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(fresh, piece).otherwise(state["out"]).alias("out"))
-
-    whole = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    def step(state: Column, s: Column) -> list[Column]:
+        # What lies between the stretches before and this one. A later span of the same stretch adds nothing.
+        gap = F.struct(state["at"].alias("start"), F.lit(0).alias("rank"), s["start"].alias("end"), F.lit("").alias("text"))
+        return [F.greatest(state["at"], s["end"]).alias("at"), *_grown(state, gap, s["start"] >= state["at"])]
+
+    end = F.struct(F.length(text).alias("start"), F.lit(0).alias("rank"), F.length(text).alias("end"), F.lit("").alias("text"))
+    gaps = _folded(F.concat(spans, F.array(end).cast(SPANS)), [F.lit(0).alias("at")], step)
+
+    def piece(blocks: Column, g: Column) -> Column:
+        """Characters from start to end, read from the blocks that hold them and not from the text's beginning."""
+        a, b = F.floor(g["start"] / BLOCK).cast("int"), F.floor(g["end"] / BLOCK).cast("int")
+        head, tail = F.coalesce(F.get(blocks, a), F.lit("")), F.coalesce(F.get(blocks, b), F.lit(""))
+        skipped = (g["start"] % BLOCK + 1).cast("int")
+        return F.when(a == b, F.substring(head, skipped, g["end"] - g["start"])).otherwise(F.concat(
+            F.substring(head, skipped, F.lit(BLOCK)), F.array_join(F.slice(blocks, a + 2, F.greatest(b - a - 1, F.lit(0))), ""),
+            F.substring(tail, F.lit(1), (g["end"] % BLOCK).cast("int"))))
+
+    # Held in an array, the blocks are cut once and not for each gap.
+    blocks = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
+    whole = F.array_join(F.transform(blocks, lambda b: F.array_join(F.transform(gaps, lambda g: piece(b, g)), mask)), "")
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 

@@ -16,6 +16,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinsight.llm.common import stored
+
 BLOCK_BYTES = 8 << 20
 
 
@@ -60,12 +62,15 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, dtype: str = "
     """
     if block_bytes % np.dtype(dtype).itemsize:
         raise ValueError("block_bytes must be a multiple of the width of an id")
-    found = separators(file_blocks(spark, path, block_bytes), end_id, dtype)
-    before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = found.select(
-        "path", "next", "ends", F.lead("first").over(Window.partitionBy("path").orderBy("first")).isNull().alias("last"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
-        F.coalesce(F.max(F.array_max("ends")).over(before) + 1, F.lit(0)).alias("open"))
+    found = stored(separators(file_blocks(spark, path, block_bytes), end_id, dtype), "token-blocks")
+    # The scan orders a count and a position for each block; the positions of all end ids stay where they are.
+    order = Window.partitionBy("path").orderBy("first")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    ends = found.select("path", "first", F.size("ends").alias("n"), F.array_max("ends").alias("latest"))
+    scan = ends.select(
+        "path", "first", F.lead("first").over(order).isNull().alias("last"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"), F.coalesce(F.max("latest").over(before) + 1, F.lit(0)).alias("open"))
+    scanned = found.join(scan, ["path", "first"])
     # The file's last block also closes what no end id closes.
     stops = F.when(F.col("last") & (F.coalesce(F.array_max("ends") + 1, F.col("open")) < F.col("next")),
                    F.concat("ends", F.array("next"))).otherwise(F.col("ends"))

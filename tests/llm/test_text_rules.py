@@ -93,3 +93,32 @@ def test_masked_secrets(odd_docs):
     assert masked.columns == odd_docs.columns and masked.count() == odd_docs.count()
     text = masked.where("doc_id = 8").first().text
     assert text == 'made-up [SECRET]" and [SECRET]'
+
+
+def test_long_texts_with_many_secrets(spark):
+    """Known formats and masks of texts with thousands of matches, against a plain version."""
+    # Made-up keys, names and words.
+    rng = Random(8)
+    kinds = [lambda: "token=" + "".join(rng.choices(ascii_letters, k=8)), lambda: "".join(rng.choices("0123456789abcdef", k=26)),
+             lambda: "AKIA" + "".join(rng.choices(digits, k=17)), lambda: "é word\n", lambda: "x" * rng.randint(1, 6000),
+             lambda: "".join(rng.choices(ascii_letters + digits, k=30)), lambda: "secret: " + "".join(rng.choices(ascii_letters + digits + "-_", k=40))]
+    weights = [9, 9, 9, 9, 0.1, 9, 9]
+    texts = [" ".join(make() for make in rng.choices(kinds, weights, k=k)) for k in (3, 50, 4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.id: (r.base, r.spans) for r in secrets.scanned(docs).collect()}
+    masked = {r.doc_id: r.text for r in secrets.without_secrets(docs).collect()}
+    for i, text in enumerate(texts):
+        want = sorted((m.start(), rank, m.end()) for rank, (_, pattern, group, least) in enumerate(secrets.KNOWN)
+                      for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        base, spans = found[i]
+        assert [(s.start, s.rank, s.end) for s in base] == want
+        more = [s for s in spans if s.rank == len(secrets.KNOWN)]
+        assert not any(s.start < b.end and b.start < s.end for s in more for b in base)
+        assert all(text[s.start:s.end] == s.text for s in more)
+        out, at = [], 0
+        for s in spans:
+            if s.start >= at:
+                out += [text[at:s.start], "[SECRET]"]
+            at = max(at, s.end)
+        assert masked[i] == "".join(out) + text[at:]
+    assert len(found[2][1]) > len(found[2][0]) > 2000
