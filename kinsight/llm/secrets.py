@@ -47,26 +47,33 @@ P_STEPS = 400  # steps of ln p / 20 in the histograms of p-values
 
 SPAN = "struct<start:int,rank:int,end:int,text:string>"
 SPANS = f"array<{SPAN}>"
-CHUNK = 256  # spans that a fold copies at most for each one it adds
+CHUNK = 256  # items of a fold that are gone over before their spans join the others
 BLOCK = 4096  # characters
 
 
-def _grown(state: Column, span: Column, keep: Column) -> list[Column]:
-    """The fields done and chunk of a fold's state with ``span`` added where ``keep`` holds.
+def _grown(state: Column, span: Column, keep: Column) -> Column:
+    """The field out of a fold's state, with ``span`` added where ``keep`` holds."""
+    return F.when(keep, F.concat(state["out"], F.array(span).cast(SPANS))).otherwise(state["out"]).alias("out")
 
-    Full chunks are put aside, so a long result isn't copied for every span.
+
+def _folded(items: Column, zero: dict[str, Column], step: Callable[[Column, Column], list[Column]]) -> Column:
+    """The spans that ``step`` adds while it goes over ``items``; ``zero`` has the first values of what it keeps in mind.
+
+    Spark copies a fold's state at every item. So each chunk of items has a
+    fold of its own, and only the fold over chunks holds all spans.
     """
-    one, full = F.array(span).cast(SPANS), F.size(state["chunk"]) >= CHUNK
-    done = F.when(keep & full, F.concat(state["done"], F.array(state["chunk"]))).otherwise(state["done"])
-    chunk = F.when(~keep, state["chunk"]).when(full, one).otherwise(F.concat(state["chunk"], one))
-    return [done.alias("done"), chunk.alias("chunk")]
+    def chunks(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(whole) / CHUNK).cast("int")), lambda i: F.slice(whole, i * CHUNK + 1, F.lit(CHUNK)))
 
+    def one_chunk(state: Column, chunk: Column) -> Column:
+        first = F.struct(*[state[c].alias(c) for c in zero], F.array().cast(SPANS).alias("out"))
+        return F.aggregate(chunk, first, lambda own, x: F.struct(*step(own, x)), lambda own: F.struct(
+            *[own[c].alias(c) for c in zero], F.concat(state["done"], F.array(own["out"])).alias("done")))
 
-def _folded(items: Column, zero: list[Column], step: Callable[[Column, Column], list[Column]]) -> Column:
-    """The spans that ``step`` adds while it goes over ``items``."""
-    empty = [F.array().cast(f"array<{SPANS}>").alias("done"), F.array().cast(SPANS).alias("chunk")]
-    return F.aggregate(items, F.struct(*zero, *empty), lambda state, x: F.struct(*step(state, x)),
-                       lambda s: F.flatten(F.concat(s["done"], F.array(s["chunk"]))))
+    # Held in an array, the items are made once and not for each chunk.
+    cut = F.flatten(F.transform(F.array(items), chunks))
+    start = F.struct(*[v.alias(c) for c, v in zero.items()], F.array().cast(f"array<{SPANS}>").alias("done"))
+    return F.aggregate(cut, start, one_chunk, lambda s: F.flatten(s["done"]))
 
 
 def matches(text: Column, pattern: str, group: int, least: int, rank: int) -> Column:
@@ -79,9 +86,9 @@ def matches(text: Column, pattern: str, group: int, least: int, rank: int) -> Co
         start = state["at"] + F.length(p["gap"])
         end = start + F.coalesce(F.length(p["all"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), p["part"].alias("text"))
-        return [end.alias("at"), *_grown(state, span, F.coalesce(F.length(p["part"]), F.lit(0)) >= least)]
+        return [end.alias("at"), _grown(state, span, F.coalesce(F.length(p["part"]), F.lit(0)) >= least)]
 
-    return _folded(parts, [F.lit(0).alias("at")], step)
+    return _folded(parts, {"at": F.lit(0)}, step)
 
 
 def _apart(tokens: Column, base: Column) -> Column:
@@ -91,11 +98,11 @@ def _apart(tokens: Column, base: Column) -> Column:
         held, token = state["held"], x["rank"] == len(KNOWN)
         following = F.when(token & (x["start"] >= state["reach"]), x).when(~token & (x["start"] >= held["end"]), held)
         return [F.when(token, state["reach"]).otherwise(F.greatest(state["reach"], x["end"])).alias("reach"), following.alias("held"),
-                *_grown(state, held, token & held.isNotNull())]
+                _grown(state, held, token & held.isNotNull())]
 
     # A last item beyond all others lets go of the last token.
     last = F.array(F.struct(F.lit(2 ** 31 - 1).alias("start"), F.lit(len(KNOWN)).alias("rank"), F.lit(0).alias("end"), F.lit("").alias("text")))
-    found = _folded(F.concat(F.array_sort(F.concat(base, tokens)), last.cast(SPANS)), [F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("held")], step)
+    found = _folded(F.concat(F.array_sort(F.concat(base, tokens)), last.cast(SPANS)), {"reach": F.lit(0), "held": F.lit(None).cast(SPAN)}, step)
     return F.when(F.size(base) == 0, tokens).when(F.size(tokens) == 0, tokens).otherwise(found)
 
 
@@ -106,9 +113,9 @@ def _outside(parts: Column, wider: Column) -> Column:
     def step(state: Column, x: Column) -> list[Column]:
         wide = x["rank"] == 0
         return [F.when(wide, F.greatest(state["reach"], x["end"])).otherwise(state["reach"]).alias("reach"),
-                *_grown(state, x, ~wide & (x["end"] > state["reach"]))]
+                _grown(state, x, ~wide & (x["end"] > state["reach"]))]
 
-    return _folded(F.array_sort(F.concat(first, parts)), [F.lit(0).alias("reach")], step)
+    return _folded(F.array_sort(F.concat(first, parts)), {"reach": F.lit(0)}, step)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -223,10 +230,10 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     def step(state: Column, s: Column) -> list[Column]:
         # What lies between the stretches before and this one. A later span of the same stretch adds nothing.
         gap = F.struct(state["at"].alias("start"), F.lit(0).alias("rank"), s["start"].alias("end"), F.lit("").alias("text"))
-        return [F.greatest(state["at"], s["end"]).alias("at"), *_grown(state, gap, s["start"] >= state["at"])]
+        return [F.greatest(state["at"], s["end"]).alias("at"), _grown(state, gap, s["start"] >= state["at"])]
 
     end = F.struct(F.length(text).alias("start"), F.lit(0).alias("rank"), F.length(text).alias("end"), F.lit("").alias("text"))
-    gaps = _folded(F.concat(spans, F.array(end).cast(SPANS)), [F.lit(0).alias("at")], step)
+    gaps = _folded(F.concat(spans, F.array(end).cast(SPANS)), {"at": F.lit(0)}, step)
 
     def piece(blocks: Column, g: Column) -> Column:
         """Characters from start to end, read from the blocks that hold them and not from the text's beginning."""
