@@ -65,7 +65,12 @@ def grain_check(df: DataFrame, table: str, cols: list[str], name: str = "grain",
     if non_null:
         src = src.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
     groups = src.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return groups.agg(F.count(F.lit(1)).alias("_f")).select(
+    return repeats_check(groups, table, name, expensive, severity)
+
+
+def repeats_check(repeated: DataFrame, table: str, name: str, expensive: bool = False, severity: str = "error") -> DataFrame:
+    """The report row of a grain check whose repeated keys are known, one to a row."""
+    return repeated.agg(F.count(F.lit(1)).alias("_f")).select(
         *_row(table, name, severity, expensive, F.col("_f")))
 
 
@@ -94,13 +99,17 @@ def spine_checks(spine: DataFrame) -> DataFrame:
     ])
 
 
-def exposure_checks(exposure: DataFrame, spine: DataFrame) -> DataFrame:
+def exposure_checks(exposure: DataFrame, spine: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """``repeated`` holds the transactions that occur more than once, where they are already known."""
     t = "exposure"
+    if repeated is None:
+        grain = grain_check(exposure, t, ["transaction_id"], name="unique_transaction_id", expensive=True, non_null=True)
+    else:
+        grain = repeats_check(repeated, t, "unique_transaction_id", expensive=True)
     return union_reports([
         row_checks(exposure, t, [not_null("household_id"), not_null("transaction_id"),
                                  not_null("event_date"), not_null("has_conversion")]),
-        grain_check(exposure, t, ["transaction_id"], name="unique_transaction_id",
-                    expensive=True, non_null=True),
+        grain,
         relationship_check(exposure, spine, "household_id", t, "household_in_spine", expensive=True),
     ])
 

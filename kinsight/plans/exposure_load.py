@@ -31,6 +31,7 @@ from kinsight.operators import quality as qc
 from kinsight.plans.household_erasure import without_erased
 from kinsight.session import utc_date
 from kinsight.sources import sinks
+from kinsight.sources.key_digests import KeyDigests
 from kinsight.sources.tables import EXPOSURE, Sources
 
 EXPOSURE_KEYS = ["transaction_id", "household_id"]
@@ -177,7 +178,8 @@ def _merge_rows(spark: SparkSession, rows: DataFrame, day: dt.date, watermark, t
     summary = sinks.merge_upsert(spark, inputs.exposure(rows), tables.target, EXPOSURE_KEYS,
                                  PARTITION, tables.path(f"staging-{day.isoformat()}"))
     if run_checks:
-        report = qc.exposure_checks(read_exposure(spark, tables.target), inputs.spine_state)
+        repeated = KeyDigests(spark, tables.target, ["transaction_id"], PARTITION).repeated()
+        report = qc.exposure_checks(read_exposure(spark, tables.target), inputs.spine_state, repeated)
         report.withColumn("delivery_date", F.lit(day)).write.mode("append").parquet(tables.path("checks"))
     spark.createDataFrame([(day, watermark)], PROGRESS_SCHEMA).write.mode("append").parquet(
         tables.path("progress"))

@@ -92,7 +92,10 @@ def segment_refresh(spark: SparkSession, src: Sources, work_dir: str, full_refre
         seg.device_memberships(snapshot, bridge),
         spark.read.parquet(run.path("persona_memberships")),
     )
-    sinks.write_clustered(fact, run.path("household_segments"), ["segment_id", "household_id"])
+    # Audiences look the fact up by segment; erasures and profiles by household.
+    # It is written first, so that choosing the layout doesn't resolve all feeds twice.
+    sinks.replace_table(fact, run.path("resolved_segments"))
+    sinks.write_interleaved(spark.read.parquet(run.path("resolved_segments")), run.path("household_segments"), ["segment_id", "household_id"])
     sinks.replace_table(seg.segment_dictionary(metadata, src.tv_segments, snapshot, src.persona_codes),
                         run.path("segment_dictionary"))
     report = qc.segment_checks(spark.read.parquet(run.path("household_segments")),

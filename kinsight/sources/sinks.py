@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,46 @@ def write_clustered(df: DataFrame, path: str, cols: Sequence[str], partitions: i
     document_columns(ranged.sortWithinPartitions(*cols), COLUMN_DOCS).write.mode("overwrite").parquet(path)
 
 
+# Rows whose values set the cells of an interleaved table; they decide where rows lie, never which.
+LAYOUT_ROWS = 10_000
+CELL_BITS = 6  # each column is cut into at most 2 ** CELL_BITS ranges
+
+
+def _spread(value: int, columns: int, column: int) -> int:
+    """The bits of ``value``, each moved to the place of ``column`` among those of all columns."""
+    return sum((value >> b & 1) << (b * columns + column) for b in range(CELL_BITS))
+
+
+def _range_bits(col: str, bounds: list, first: int, columns: int, column: int) -> Column:
+    """Spread number of the range that holds ``col``: a binary search written as nested CASE expressions."""
+    if not bounds:
+        return F.lit(_spread(first, columns, column))
+    mid = len(bounds) // 2
+    return F.when(F.col(col) < F.lit(bounds[mid]), _range_bits(col, bounds[:mid], first, columns, column)).otherwise(
+        _range_bits(col, bounds[mid + 1:], first + mid + 1, columns, column))
+
+
+def write_interleaved(df: DataFrame, path: str, cols: Sequence[str], partitions: int | None = None) -> None:
+    """Replace a table with rows along a space-filling curve over several lookup keys.
+
+    Sorting on (a, b) helps lookups by a only. Here each column is cut into
+    ranges of about equal numbers of rows, and the bits of the range numbers
+    are interleaved. Each file then holds a narrow range of every column, so a
+    lookup by any one of them skips most files. Rows of one range are ordered by
+    the columns themselves, so a hot value spreads over several files.
+    """
+    sample = df.select(*cols).orderBy(F.xxhash64(*cols)).limit(LAYOUT_ROWS).collect()
+    cell = F.lit(0)
+    for i, c in enumerate(cols):
+        values = sorted(r[i] for r in sample if r[i] is not None)
+        ranges = 1 << CELL_BITS
+        bounds = sorted({values[len(values) * k // ranges] for k in range(1, ranges)}) if values else []
+        cell = cell.bitwiseOR(_range_bits(c, bounds, 0, len(cols), i))
+    order = [cell, *cols]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    document_columns(ranged.sortWithinPartitions(*order), COLUMN_DOCS).write.mode("overwrite").parquet(path)
+
+
 def publish_view(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Register a session view over a stored table (optionally a column subset)."""
     df = spark.read.parquet(path)
