@@ -10,6 +10,11 @@ Frequent word sequences get large hashes, so they become minimisers only of
 windows that hold nothing else. Those windows lie inside repeated passages,
 and tasks merge equal strings before sending them. So no bucket receives more
 than a few strings from each task, however common a passage is.
+
+Where a short word sequence still occurs very often in absolute numbers, as
+almost all do in a huge corpus, its windows are dealt by a second minimiser as
+well, under another order of the hashes. A common phrase in many different
+texts is so spread over many buckets, and results stay the same.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ WINDOW = 35  # words of a window
 SEED_WORDS = 4  # words of a minimiser
 CELLS = 1 << 16  # cells in which word sequences are counted
 FREQUENT = 4  # times the mean cell that makes a sequence frequent
+CROWDED = 200_000  # occurrences in a cell from which a second minimiser is used; bounds the strings of a bucket
 CHUNK_BYTES = 2 << 20
 MERGED_BYTES = 48 << 20
 
@@ -42,6 +48,18 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _leftmost_minima(values: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and value of the least of every ``span`` consecutive values."""
+    where, width = np.arange(len(values)), 1
+    while width < span:  # the leftmost minimum of 2, 4, 8 ... values
+        step = min(width, span - width)
+        right = values[step:] < values[:-step]
+        where = np.where(right, where[step:], where[:-step])
+        values = np.where(right, values[step:], values[:-step])
+        width += step
+    return where, values
+
+
 class Chunk:
     """The words of some texts in one array, with a hash of the word sequence that starts at each word."""
 
@@ -66,24 +84,24 @@ class Chunk:
         grams *= _MIX[1]
         self.grams = grams ^ (grams >> np.uint64(30))
 
-    def runs(self, frequent: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Minimiser, first window and number of windows of each run."""
+    def runs(self, marks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Minimiser (or a hash of both), first window and number of windows of each run."""
         n = len(self.starts) - window + 1
         if n <= 0:
             return (np.empty(0, dtype=np.int64),) * 3
-        least = (self.grams >> np.uint64(1)) | (frequent[self.grams % np.uint64(CELLS)].astype(np.uint64) << np.uint64(63))
-        where, width, span = np.arange(len(least)), 1, window - SEED_WORDS + 1
-        while width < span:  # the leftmost minimum of 2, 4, 8 ... sequences
-            step = min(width, span - width)
-            right = least[step:] < least[:-step]
-            where = np.where(right, where[step:], where[:-step])
-            least = np.where(right, least[step:], least[:-step])
-            width += step
+        frequent, crowded = marks
+        cells, span = self.grams % np.uint64(CELLS), window - SEED_WORDS + 1
+        where, keys = _leftmost_minima((self.grams >> np.uint64(1)) | (frequent[cells].astype(np.uint64) << np.uint64(63)), span)
         at = np.flatnonzero(self.owner[:n] == self.owner[window - 1:])
         cut = np.ones(len(at), dtype=bool)
         cut[1:] = (np.diff(at) != 1) | (where[at[1:]] != where[at[:-1]])
+        busy = crowded[cells[where]]
+        if busy.any():
+            second, others = _leftmost_minima(self.grams * _MIX[2], span)
+            keys = np.where(busy, (keys ^ (others >> np.uint64(29))) * _MIX[3] + others, keys)
+            cut[1:] |= busy[at[1:]] & (second[at[1:]] != second[at[:-1]])
         heads = np.flatnonzero(cut)
-        return least[at[heads]].view(np.int64), at[heads], np.diff(np.append(heads, len(at)))
+        return keys[at[heads]].view(np.int64), at[heads], np.diff(np.append(heads, len(at)))
 
 
 def _chunks(batches, text_at: int):
@@ -102,8 +120,8 @@ def _chunks(batches, text_at: int):
         yield held
 
 
-def frequent_cells(texts: DataFrame) -> np.ndarray:
-    """A flag for each cell of word sequences that hold far more than their share of the corpus."""
+def marked_cells(texts: DataFrame) -> np.ndarray:
+    """Two flags for each cell of word sequences: far above its share of the corpus, and large in absolute numbers."""
     def counted(batches):
         counts = np.zeros(CELLS, dtype=np.int64)
         for held in _chunks(batches, 0):
@@ -114,13 +132,14 @@ def frequent_cells(texts: DataFrame) -> np.ndarray:
     counts = texts.mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     counts = stored(counts, "sequence-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    flags = np.zeros(CELLS, dtype=bool)
-    # Fewer than CELLS / FREQUENT cells can exceed that many times the mean.
-    flags[[r.cell for r in counts.where(F.col("n") > FREQUENT * total / CELLS).select("cell").collect()]] = True
+    frequent, crowded = F.col("n") > FREQUENT * total / CELLS, F.col("n") > CROWDED
+    flags = np.zeros((2, CELLS), dtype=bool)
+    for r in counts.where(frequent | crowded).select("cell", frequent.alias("frequent"), crowded.alias("crowded")).collect():  # at most CELLS rows
+        flags[:, r.cell] = r.frequent, r.crowded
     return flags
 
 
-def packed_runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def packed_runs(texts: DataFrame, marks: np.ndarray) -> DataFrame:
     """minimiser, run (its words), n: each task's runs of windows, equal ones merged."""
     def merged(batches):
         seen: dict[tuple[int, bytes], int] = {}
@@ -136,7 +155,7 @@ def packed_runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
         for held in _chunks(batches, 0):
             chunk = Chunk([t for *_, t in held])
-            keys, first, windows = chunk.runs(frequent, WINDOW)
+            keys, first, windows = chunk.runs(marks, WINDOW)
             for key, a, b in zip(keys.tolist(), chunk.starts[first].tolist(), chunk.ends[first + windows + WINDOW - 2].tolist()):
                 run = (key, chunk.text[a:b])
                 size += 0 if run in seen else b - a
@@ -200,12 +219,12 @@ def _as_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["minimiser", "digest", "windows"])
 
 
-def located_runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def located_runs(texts: DataFrame, marks: np.ndarray) -> DataFrame:
     """key, other_key, minimiser, digest, first: every run with the text and word where it starts."""
     def located(batches):
         for held in _chunks(batches, 2):
             chunk = Chunk([t for *_, t in held])
-            keys, first, windows = chunk.runs(frequent, WINDOW)
+            keys, first, windows = chunk.runs(marks, WINDOW)
             spans = zip(chunk.starts[first].tolist(), chunk.ends[first + windows + WINDOW - 2].tolist())
             digests = np.fromiter((xxhash.xxh64_intdigest(chunk.text[a:b]) for a, b in spans), dtype=np.uint64, count=len(first))
             owner = chunk.owner[first]
@@ -245,9 +264,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(
         F.xxhash64(F.col(id_col), text).alias("key"), F.xxhash64(text, F.col(id_col), F.lit(1)).alias("other_key"),
         text.cast("binary").alias("text"), F.col(id_col).alias("id"))
-    frequent = frequent_cells(rows.select("text"))
-    repeats = stored(repeated_runs(packed_runs(rows.select("text"), frequent)), "repeated-runs")
-    spans = located_runs(rows.select("key", "other_key", "text"), frequent).join(repeats, ["minimiser", "digest"]).groupBy(
+    marks = marked_cells(rows.select("text"))
+    repeats = stored(repeated_runs(packed_runs(rows.select("text"), marks)), "repeated-runs")
+    spans = located_runs(rows.select("key", "other_key", "text"), marks).join(repeats, ["minimiser", "digest"]).groupBy(
         "key", "other_key").agg(F.collect_set(F.struct("first", "windows")).alias("spans"))
     id_type = rows.schema["id"].dataType.simpleString()
 

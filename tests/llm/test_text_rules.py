@@ -5,6 +5,8 @@ from collections import Counter
 from random import Random
 from string import ascii_letters, digits
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kinsight.llm import quality_rules, repeated_passages, secrets
@@ -41,7 +43,9 @@ def test_text_unlike_trusted_text_is_dropped(spark):
     assert verdict[100] < quality_rules.MIN_RATIO < min(v for i, v in verdict.items() if i < 100)
 
 
-def test_repeated_passages(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("crowded", [repeated_passages.CROWDED, 50, 0])
+def test_repeated_passages(spark, odd_docs, no_docs, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
     docs = odd_docs.collect()
     split, n = [WORD.findall(r.text or "") for r in docs], repeated_passages.WINDOW
     seen = Counter(tuple(w[i:i + n]) for w in split for i in range(len(w) - n + 1))
@@ -54,6 +58,24 @@ def test_repeated_passages(spark, odd_docs, no_docs):
     assert repeated_passages.without_repeats(no_docs).count() == 0
 
 
+def test_a_common_phrase_in_different_texts_fills_no_bucket(spark):
+    rng = Random(3)
+    # Of made-up phrases, the one with the least hash is the minimiser of nearly every window around it.
+    phrases = [f"p{i} q{i} r{i} s{i}" for i in range(4000)]
+    phrase = min(phrases, key=lambda p: int(repeated_passages.Chunk([p.encode()]).grams[0]))
+    texts = [" ".join([*(f"a{rng.random()}" for _ in range(40)), phrase, *(f"b{rng.random()}" for _ in range(40))]) for _ in range(2000)]
+    docs = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
+    cell = int(repeated_passages.Chunk([phrase.encode()]).grams[0]) % repeated_passages.CELLS
+
+    def largest_bucket(crowded: bool) -> int:
+        marks = np.zeros((2, repeated_passages.CELLS), dtype=bool)
+        marks[1, cell] = crowded
+        return repeated_passages.packed_runs(docs, marks).groupBy("minimiser").count().agg(F.max("count")).first()[0]
+
+    assert largest_bucket(False) > 1500
+    assert largest_bucket(True) < 20
+
+
 def test_known_secrets(spark, odd_docs, no_docs):
     # Keys and tokens made up for this test.
     texts = ["token: token: abcdefgh", "secret=abc", "API_KEY='x.y/z=1' é AKIA" + "A" * 16, "f" * 23, "ü" + "f" * 24 + "G", None, "Passwd = longenough password=second1"]
