@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -79,7 +80,10 @@ def test_taken_words_meet_the_targets(spark, odd_docs, no_docs):
     assert mixing.mixture(no_docs).count() == mixing.mixed_documents(no_docs).count() == 0
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("block", [nearest.INDEX_ROWS, 300])
+def test_nearest_vectors(spark, monkeypatch, block):
+    monkeypatch.setattr(nearest, "INDEX_ROWS", block)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", block // 10)
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((3000, 16)) * rng.uniform(0.2, 2, (3000, 1))
     vectors[100:140] = vectors[100]  # ties
@@ -100,6 +104,35 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_queries_skip_far_cells(spark, monkeypatch):
+    """Vectors in tight groups: few cells are searched, and what is found stays right."""
+    monkeypatch.setattr(nearest, "INDEX_ROWS", 200)
+    sent = []
+    route = nearest.cells_to_search
+    monkeypatch.setattr(nearest, "cells_to_search", lambda *a: sent.append(route(*a)) or sent[-1])
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((16, 24))
+    vectors = centres[np.arange(3200) % 16] + 0.01 * rng.standard_normal((3200, 24))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(frame, frame.where("vec_id % 20 = 0"), 10).collect()
+    hits = 0
+    for q in range(0, 3200, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len({r.id for r in got if r.query_id == q} & set(np.argsort(-scores)[:10].tolist()))
+    assert len(got) == 1600 and hits >= 0.9 * 1600
+    assert sent[0].count() < 0.5 * 160 * 15
+
+
+def test_one_id_with_several_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [0.5, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest(frame, frame, 5).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [
+        (1, 1, 2, 3.0), (1, 2, 2, 2.0), (1, 3, 3, 0.5), (2, 1, 1, 2.0), (2, 2, 3, 1.0), (3, 1, 2, 1.5), (3, 2, 2, 1.0), (3, 3, 1, 0.5)]
+
+
 def test_mixed_documents_keep_clashing_columns(odd_docs):
     names = ["copy", "copies", "doc", "mix", "threshold", "row", "place"]
     docs = odd_docs.withColumns({n: F.concat(F.lit(n), F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))) for n in names})
