@@ -5,7 +5,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from kinsight.operators import quality as qc
 from kinsight.sources import sinks
 
 SCHEMA = "transaction_id string, household_id string, v int, event_date date"
@@ -75,3 +77,23 @@ def test_merge_reads_only_partitions_with_its_keys(spark, tmp_path):
     moved = spark.createDataFrame([("new", "H1", 2, days[1])], SCHEMA)
     sinks.merge_upsert(spark, moved, target, keys, "event_date", str(tmp_path / "s3"))
     assert [r for r in table(spark, target) if r[0] in ("new", "t3")] == [("new", "H1", 2, days[1]), ("t3", "H1", 2, days[8])]
+
+
+def test_checks_of_changed_partitions_add_up_to_those_of_the_table(spark):
+    rows = spark.createDataFrame([("a", "H1", True, D1), ("a", "H9", None, D2), (None, None, True, D2), ("b", "H9", True, D3)],
+                                 "transaction_id string, household_id string, has_conversion boolean, event_date date")
+    spine = spark.createDataFrame([("H1",), ("H1",), ("H2",)], "household_id string")
+    parts = [qc.exposure_failures(rows.where(F.col("event_date") == day), spine, "event_date").first() for day in (D1, D2, D3)]
+    total = {name: sum(p[name] for p in parts) for name in qc.EXPOSURE_ROW_CHECKS}
+    want = qc.exposure_checks(rows, spine)
+    assert sorted(qc.exposure_report(spark, total, 1).select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_merge_finds_old_copies_by_the_partitions_listed_in_the_delta(spark, tmp_path):
+    target, keys = str(tmp_path / "t"), ["transaction_id", "household_id"]
+    first = spark.createDataFrame([("a", "H1", 1, D1), ("b", "H1", 1, D2)], SCHEMA)
+    sinks.merge_upsert(spark, first, target, keys, "event_date", str(tmp_path / "s1"))
+    delta = spark.createDataFrame([("a", "H1", 2, D3, [D1, D3]), ("c", "H1", 2, D3, None)], f"{SCHEMA}, {sinks.KEY_PARTITIONS} array<date>")
+    summary = sinks.merge_upsert(spark, delta, target, keys, "event_date", str(tmp_path / "s2"))
+    assert (summary["touched"], summary["emptied"]) == ([D1, D3], [D1])
+    assert table(spark, target) == [("a", "H1", 2, D3), ("b", "H1", 1, D2), ("c", "H1", 2, D3)]
