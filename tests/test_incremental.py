@@ -97,3 +97,24 @@ def test_merge_finds_old_copies_by_the_partitions_listed_in_the_delta(spark, tmp
     summary = sinks.merge_upsert(spark, delta, target, keys, "event_date", str(tmp_path / "s2"))
     assert (summary["touched"], summary["emptied"]) == ([D1, D3], [D1])
     assert table(spark, target) == [("a", "H1", 2, D3), ("b", "H1", 1, D2), ("c", "H1", 2, D3)]
+
+
+def test_merge_leaves_rows_of_other_dates_unshuffled(spark, tmp_path, monkeypatch):
+    target, keys, plans = str(tmp_path / "t"), ["transaction_id", "household_id"], []
+    first = spark.createDataFrame([("a", "H1", 1, D1), ("b", "H1", 1, D1)], SCHEMA)
+    sinks.merge_upsert(spark, first, target, keys, "event_date", str(tmp_path / "s1"))
+    delta = str(tmp_path / "delta")
+    # A delta too large to broadcast, of which one key is listed as stored before.
+    spark.range(400_000).select(F.concat(F.lit("a"), F.when(F.col("id") > 0, F.col("id").cast("string")).otherwise("")).alias("transaction_id"),
+                                F.lit("H1").alias("household_id"), F.lit(2).alias("v"), F.lit(D3).alias("event_date"),
+                                F.when(F.col("id") == 0, F.array(F.lit(D1), F.lit(D3))).alias(sinks.KEY_PARTITIONS)).write.parquet(delta)
+    write = sinks._overwrite_partitions
+    monkeypatch.setattr(sinks, "_overwrite_partitions", lambda s, rows, *a: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or write(s, rows, *a))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        sinks.merge_upsert(spark, spark.read.parquet(delta), target, keys, "event_date", str(tmp_path / "s2"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plans[0] and "hashpartitioning" not in plans[0]
+    assert [r for r in table(spark, target) if r[0] in ("a", "b")] == [("a", "H1", 2, D3), ("b", "H1", 1, D1)]
