@@ -50,3 +50,17 @@ def test_full_log_rows_shuffle_once_by_transaction(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     joins = [line for line in text.splitlines() if "SortMergeJoin" in line and "transaction_id" in line]
     assert joins and all("coalesce" not in line for line in joins)
+
+
+def test_flagged_winners_shuffle_once_by_transaction(spark, sf001):
+    """Without broadcasts, the flagged winners meet the log rows in the partitions that grouped them."""
+    from kinsight.operators import attribution as att
+    m = queries.Model(spark, sf001)
+    inputs = (m.src.ad_impressions, m.bridge, m.spine_state, None, att.IMPRESSION_COLUMNS, m.conversions_resolved)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(att.resolved_impression_rows(*inputs))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert text.count("Exchange hashpartitioning(transaction_id") == 2  # the probes and the log rows
