@@ -46,6 +46,26 @@ def test_upsert_rejects_repeated_keys(spark):
                            "event_date", os.path.join(work, "s"))
 
 
+def test_first_upsert_writes_its_rows_once_and_leaves_no_rejected_table(spark, tmp_path):
+    target, keys = str(tmp_path / "t"), ["transaction_id", "household_id"]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    again = spark.createDataFrame([("a", "H1", 1, D1), ("a", "H1", 2, D2)], SCHEMA)
+    with pytest.raises(sinks.DuplicateKeyError):
+        sinks.merge_upsert(spark, again, target, keys, "event_date", str(tmp_path / "s1"))
+    assert not os.path.exists(target)
+    delta = spark.createDataFrame([("a", "H1", 1, D1), ("b", "H1", 1, D2)], SCHEMA).mapInArrow(counted, SCHEMA)
+    summary = sinks.merge_upsert(spark, delta, target, keys, "event_date", str(tmp_path / "s2"))
+    assert (summary["touched"], computed.value) == ([D1, D2], 2)
+    assert not os.path.exists(tmp_path / "s2")  # no staged copy of the rows
+    assert table(spark, target) == [("a", "H1", 1, D1), ("b", "H1", 1, D2)]
+
+
 def test_insert_only_merge_never_updates(spark):
     work = tempfile.mkdtemp(prefix="merge-")
     target = os.path.join(work, "t")
