@@ -15,6 +15,7 @@ from kinsight.plans import exposure_load as expl
 from kinsight.plans.profile_refresh import MARTS, ProfileRun, monthly_profile_refresh
 from kinsight.plans.quality_report import quality_report
 from kinsight.plans.segment_refresh import SegmentRun, segment_refresh, taxonomy_rows
+from kinsight.session import together
 from kinsight.sources import sinks
 from kinsight.sources.tables import Sources
 
@@ -54,8 +55,8 @@ def build_tables(spark: SparkSession, src: Sources, work_dir: str, as_of: dt.dat
     """Build and store every table; later ones read the stored earlier ones."""
     tables = Deployment(work_dir)
     tables.profile = monthly_profile_refresh(spark, src, tables.profile.work_dir, as_of, fail_on_error=False)
-    expl.load_whole_log(spark, src, tables.exposure, tables.table(spark, "household_spine"))
-    build_segments(spark, src, tables)
+    expl.prepare_inputs(spark, src, tables.exposure, tables.table(spark, "household_spine"))
+    together(spark, lambda: expl.replace_exposure(spark, src, tables.exposure), lambda: build_segments(spark, src, tables))
     return tables
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from kinsight.operators import profiles as prof
 from kinsight.operators import quality as qc
 from kinsight.operators import segments as seg
 from kinsight.operators import taxonomy as tax
+from kinsight.session import together
 from kinsight.sources import sinks
 from kinsight.sources.tables import Sources
 
@@ -52,10 +53,13 @@ def refresh_taxonomy_targets(spark: SparkSession, src: Sources, run: SegmentRun,
     staged = run.path("taxonomy_resolved")
     sinks.replace_table(members, staged)
     members = spark.read.parquet(staged)
-    for id_type in idn.BRIDGE_TYPES:
+
+    def refresh(id_type: str) -> None:
         delta = members.where(F.col("id_type") == id_type).select(
             "household_id", "segment_id", "segment_source")
         sinks.refresh_table(spark, delta, run.path(f"taxonomy_{id_type}"), MEMBERSHIP_KEYS, full=full_refresh)
+
+    together(spark, *[partial(refresh, id_type) for id_type in idn.BRIDGE_TYPES])
     return taxonomy_rows(spark, run)
 
 
@@ -78,14 +82,18 @@ def segment_refresh(spark: SparkSession, src: Sources, work_dir: str, full_refre
     metadata = spark.read.parquet(run.path("taxonomy_metadata"))
     sinks.replace_table(seg.device_audience_snapshot(src.device_audience_feed), run.path("device_snapshot"))
     snapshot = spark.read.parquet(run.path("device_snapshot"))
-    sinks.replace_table(qc.device_snapshot_checks(snapshot), run.path("device_snapshot_checks"))
 
     if bridge is None:
         sinks.write_clustered(idn.identity_bridge(src.id_links), run.path("bridge"), ["identity", "household_id"])
         bridge = spark.read.parquet(run.path("bridge"))
-    taxonomy_part = refresh_taxonomy_targets(spark, src, run, bridge, metadata, full_refresh)
     rep = prof.representative_profiles(src.id_links, src.consumer_profiles)
-    sinks.replace_table(seg.persona_memberships(rep, src.persona_codes), run.path("persona_memberships"))
+    taxonomy_part, *_ = together(
+        spark,
+        lambda: refresh_taxonomy_targets(spark, src, run, bridge, metadata, full_refresh),
+        lambda: sinks.replace_table(seg.persona_memberships(rep, src.persona_codes), run.path("persona_memberships")),
+        lambda: sinks.replace_table(qc.device_snapshot_checks(snapshot), run.path("device_snapshot_checks")),
+        lambda: sinks.replace_table(seg.segment_dictionary(metadata, src.tv_segments, snapshot, src.persona_codes),
+                                    run.path("segment_dictionary")))
     fact = seg.household_segments(
         taxonomy_part,
         seg.ip_memberships(src.tv_segments, bridge),
@@ -96,8 +104,6 @@ def segment_refresh(spark: SparkSession, src: Sources, work_dir: str, full_refre
     # It is written first, so that choosing the layout doesn't resolve all feeds twice.
     sinks.replace_table(fact, run.path("resolved_segments"))
     sinks.write_interleaved(spark.read.parquet(run.path("resolved_segments")), run.path("household_segments"), ["segment_id", "household_id"])
-    sinks.replace_table(seg.segment_dictionary(metadata, src.tv_segments, snapshot, src.persona_codes),
-                        run.path("segment_dictionary"))
     report = qc.segment_checks(spark.read.parquet(run.path("household_segments")),
                                spark.read.parquet(run.path("segment_dictionary")))
     sinks.replace_table(report, run.path("checks"))
