@@ -11,6 +11,7 @@ inside the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from kinsight.plans import publishing
 from kinsight.plans import quality_report as qr_job
 from kinsight.plans import segment_refresh as seg_job
 from kinsight.plans import stored_tables as stored
-from kinsight.session import input_state, new_work_dir
+from kinsight.session import input_state, new_work_dir, together
 from kinsight.sources.tables import Sources, table_path
 from kinsight.streaming import exposure_stream
 from kinsight.streaming import impression_dedup as stream_dedup
@@ -666,9 +667,9 @@ def audience_discovery_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = together(spark, *[partial(run, spark, data_dir) for run in (_profile_run, _nightly_tables, _segment_run)])
     return qr_job.quality_report(
-        spark, Sources(spark, data_dir), _profile_run(spark, data_dir),
-        _nightly_tables(spark, data_dir), _segment_run(spark, data_dir),
+        spark, Sources(spark, data_dir), *runs,
         new_work_dir(spark, "quality-report"), run_date(), skip_expensive=False, fail_on_error=False)
 
 

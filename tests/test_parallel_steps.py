@@ -4,6 +4,7 @@ from threading import Barrier
 
 import pytest
 
+from kinsight import queries
 from kinsight.plans import household_erasure as erasure
 from kinsight.session import together
 
@@ -51,3 +52,12 @@ def test_tables_are_erased_at_the_same_time(spark, tmp_path, monkeypatch):
     record = erasure.erase_households(spark, gone, tables, str(tmp_path / "erasure"), "request")
     assert sorted(map(tuple, record.collect())) == [("b", "first", 2), ("b", "second", 2)]
     assert [[r[0] for r in spark.read.parquet(path).collect()] for (path,) in tables.values()] == [["a"], ["a"]]
+
+
+def test_quality_report_builds_its_tables_at_the_same_time(spark, monkeypatch):
+    meeting = Barrier(3, timeout=WAIT)
+    for name in ("_profile_run", "_nightly_tables", "_segment_run"):
+        monkeypatch.setattr(queries, name, lambda *args, name=name: (meeting.wait(), name)[1])
+    monkeypatch.setattr(queries, "Sources", lambda *args: None)
+    monkeypatch.setattr(queries.qr_job, "quality_report", lambda spark, src, *runs, **options: runs[:3])
+    assert queries.quality_report(spark, "unread") == ("_profile_run", "_nightly_tables", "_segment_run")
