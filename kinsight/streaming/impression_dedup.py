@@ -1,10 +1,10 @@
 """Streaming first-delivery dedup of the impression log.
 
-The stream keeps a keyed state: for every transaction, where in the log its
-earliest delivered copy lies and which micro-batch brought the transaction
-first. A micro-batch looks up only its own transactions there, however large
-the sink has grown. Those that are new fetch their full rows from the files
-they lie in and go to the sink, in a folder for each micro-batch. So a batch
+The stream keeps a keyed state: for every transaction, the files of the log
+that hold copies of it and which micro-batch brought the transaction first. A
+micro-batch looks up only its own transactions there, however large the sink
+has grown. Those that are new fetch their copies from these files, and the
+first one goes to the sink, in a folder for each micro-batch. So a batch
 that is replayed after a stop replaces its own rows, and redeliveries are
 dropped however late they come.
 """
@@ -47,17 +47,13 @@ def keyed_state(spark: SparkSession):
         spark.conf.set(name, before) if before else spark.conf.unset(name)
 
 
-def _located(log: DataFrame) -> DataFrame:
-    return log.withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
-
-
 def _append_new(source_dir: str, sink: str):
     def process(seen: DataFrame, batch_id: int) -> None:
         spark = seen.sparkSession
-        new = seen.where("first_batch = last_batch").select("copy.file", "copy.row").persist()
-        files = [r.file for r in new.select("file").distinct().collect()]  # at most the files of this micro-batch
-        log = _located(spark.read.schema(AD_IMPRESSIONS).parquet(source_dir).where(F.col("_metadata.file_path").isin(files)))
-        log.join(new, ["file", "row"], "left_semi").select(*IMPRESSION_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        new = seen.where("first_batch = last_batch").select("transaction_id", "files").persist()
+        files = [r.file for r in new.select(F.explode("files").alias("file")).distinct().collect()]  # at most the files of this micro-batch
+        log = spark.read.schema(AD_IMPRESSIONS).parquet(source_dir).where(F.col("_metadata.file_path").isin(files))
+        first_copies(log.join(new, "transaction_id", "left_semi")).select(*IMPRESSION_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
         new.unpersist()
     return process
 
@@ -68,10 +64,11 @@ def impression_stream_dedup(spark: SparkSession, source_dir: str, sink: str, che
 
     All new files form one micro-batch unless ``files_per_trigger`` bounds it.
     """
-    log = _located(spark.readStream.schema(AD_IMPRESSIONS).options(**file_limit(files_per_trigger)).parquet(source_dir))
+    log = spark.readStream.schema(AD_IMPRESSIONS).options(**file_limit(files_per_trigger)).parquet(source_dir)
     # The time of a micro-batch is the same for all its rows, and for its replay.
-    seen = log.where(F.col("transaction_id").isNotNull()).withColumn("batch", F.current_timestamp()).groupBy("transaction_id").agg(
-        F.min(F.struct("delivered_at", "file", "row")).alias("copy"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+    seen = log.where(F.col("transaction_id").isNotNull()).select(
+        "transaction_id", F.col("_metadata.file_path").alias("file"), F.current_timestamp().alias("batch")).groupBy("transaction_id").agg(
+        F.collect_set("file").alias("files"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
     with keyed_state(spark):
         query = (seen.writeStream.outputMode("update").foreachBatch(_append_new(source_dir, sink))
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
